@@ -16,12 +16,15 @@ def utc_year(epoch_seconds: Column) -> Column:
     return F.year(F.date_from_unix_date(whole_days.cast("int")))
 
 
-def half_up_ratio(num: Column, den: Column, scale: int) -> Column:
+def half_up_ratio(num: Column, den: Column, scale: int, num_type: str = "decimal(30,2)") -> Column:
     """``num / den`` rounded half away from zero to ``scale`` decimals, as decimal(38, scale).
 
-    ``num`` is an exact number (integer or decimal) and ``den`` a positive count.
+    ``num`` is an exact number (integer or decimal, cast to ``num_type``) and
+    ``den`` a positive count.
     The quotient is found in exact decimal arithmetic, so there is no double
     rounding as with ``round(avg(x), 2)`` on an already-rounded decimal mean."""
+    num = num.cast(num_type)
+    den = den.cast("decimal(20,0)")
     m = F.abs(num) * F.lit(2 * 10**scale) + den
     d2 = den * F.lit(2)
     whole = ((m - F.pmod(m, d2)) / d2).cast("decimal(38,0)")

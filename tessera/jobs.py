@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans import ingest, ratings
+from tessera.plans import ingest, ratings, segments, shop
 from tessera.sources.tables import read_table
 
 
@@ -123,3 +123,117 @@ def rating_file_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def rating_ingest_audit(spark: SparkSession, root: str) -> DataFrame:
     return ingest.rating_ingest_audit(*_t(spark, root, "text_lines"))
+
+
+# Shop ----------------------------------------------------------------------
+
+def shop_totals(spark: SparkSession, root: str) -> DataFrame:
+    return shop.shop_totals(*_t(spark, root, "customers", "order_lines"))
+
+
+def orders_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return shop.orders_by_country(*_t(spark, root, "purchases", "customers"))
+
+
+def orders_by_year_month(spark: SparkSession, root: str) -> DataFrame:
+    return shop.orders_by_year_month(*_t(spark, root, "purchases"))
+
+
+def review_score_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return shop.review_score_distribution(*_t(spark, root, "reviews"))
+
+
+def review_score_flags(spark: SparkSession, root: str) -> DataFrame:
+    return shop.review_score_flags(*_t(spark, root, "reviews"))
+
+
+def category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return shop.category_revenue(*_t(spark, root, "order_lines", "purchases", "products"))
+
+
+def monthly_category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return shop.monthly_category_revenue(*_t(spark, root, "order_lines", "purchases", "products"))
+
+
+def category_review_scores(spark: SparkSession, root: str) -> DataFrame:
+    return shop.category_review_scores(*_t(spark, root, "order_lines", "reviews", "products"))
+
+
+def best_selling_category(spark: SparkSession, root: str) -> DataFrame:
+    return shop.best_selling_category(*_t(spark, root, "order_lines", "reviews", "products"))
+
+
+def best_selling_product(spark: SparkSession, root: str) -> DataFrame:
+    return shop.best_selling_product(*_t(spark, root, "order_lines", "reviews"))
+
+
+def shipping_delay(spark: SparkSession, root: str) -> DataFrame:
+    return shop.shipping_delay(*_t(spark, root, "order_lines", "purchases"))
+
+
+def seller_shipping_performance(spark: SparkSession, root: str) -> DataFrame:
+    return shop.seller_shipping_performance(*_t(spark, root, "order_lines", "purchases"))
+
+
+def late_shipping_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return shop.late_shipping_by_month(*_t(spark, root, "order_lines", "purchases"))
+
+
+def review_score_by_shipping_status(spark: SparkSession, root: str) -> DataFrame:
+    return shop.review_score_by_shipping_status(*_t(spark, root, "order_lines", "purchases", "reviews"))
+
+
+def seller_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return shop.seller_ranking(*_t(spark, root, "order_lines"))
+
+
+def top_sellers(spark: SparkSession, root: str) -> DataFrame:
+    return shop.top_sellers(*_t(spark, root, "order_lines"))
+
+
+def seller_category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return shop.seller_category_revenue(*_t(spark, root, "order_lines", "products"))
+
+
+def order_values(spark: SparkSession, root: str) -> DataFrame:
+    return shop.order_values(*_t(spark, root, "order_lines"))
+
+
+def country_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return shop.country_revenue(*_t(spark, root, "order_lines", "purchases", "customers"))
+
+
+def yearly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return shop.yearly_revenue(*_t(spark, root, "order_lines", "purchases"))
+
+
+def customers_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return shop.customers_by_country(*_t(spark, root, "customers", "purchases"))
+
+
+def orders_without_items(spark: SparkSession, root: str) -> DataFrame:
+    return shop.orders_without_items(*_t(spark, root, "purchases", "order_lines"))
+
+
+def customer_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return segments.customer_metrics(*_t(spark, root, "purchases", "order_lines"))
+
+
+def customer_value_cuts(spark: SparkSession, root: str) -> DataFrame:
+    return segments.customer_value_cuts(*_t(spark, root, "purchases", "order_lines"))
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    return segments.customer_segments(*_t(spark, root, "purchases", "order_lines"))
+
+
+def customer_segments_exact(spark: SparkSession, root: str) -> DataFrame:
+    return segments.customer_segments_exact(*_t(spark, root, "purchases", "order_lines"))
+
+
+def customer_segment_counts(spark: SparkSession, root: str) -> DataFrame:
+    return segments.customer_segment_counts(*_t(spark, root, "purchases", "order_lines"))
+
+
+def customer_segments_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return segments.customer_segments_by_country(*_t(spark, root, "purchases", "order_lines", "customers"))
