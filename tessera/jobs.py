@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans import ingest, ratings, segments, shop
+from tessera.plans import frames, ingest, ratings, segments, shop
+from tessera.session import run_dir
 from tessera.sources.tables import read_table
 
 
@@ -237,3 +238,52 @@ def customer_segment_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_segments_by_country(spark: SparkSession, root: str) -> DataFrame:
     return segments.customer_segments_by_country(*_t(spark, root, "purchases", "order_lines", "customers"))
+
+
+# Frames --------------------------------------------------------------------
+
+def parse_frames(spark: SparkSession, root: str) -> DataFrame:
+    return frames.parse_frames(*_t(spark, root, "frame_lines"))
+
+
+def decode_frames(spark: SparkSession, root: str) -> DataFrame:
+    return frames.decode_frames(*_t(spark, root, "frame_lines"))
+
+
+def frame_check_counts(spark: SparkSession, root: str) -> DataFrame:
+    return frames.frame_check_counts(*_t(spark, root, "frame_lines"))
+
+
+def frame_background_standin(spark: SparkSession, root: str) -> DataFrame:
+    return frames.frame_background_standin(*_t(spark, root, "frame_lines"))
+
+
+def remove_background(spark: SparkSession, root: str) -> DataFrame:
+    return frames.remove_background(*_t(spark, root, "frame_lines"))
+
+
+def frame_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    return frames.frame_status_counts(*_t(spark, root, "frame_lines"))
+
+
+def frame_output_names(spark: SparkSession, root: str) -> DataFrame:
+    return frames.frame_output_names(*_t(spark, root, "frame_lines"))
+
+
+def image_folder_scan(spark: SparkSession, root: str) -> DataFrame:
+    return frames.image_folder_scan(*_t(spark, root, "image_files"))
+
+
+def pack_frames(spark: SparkSession, root: str) -> DataFrame:
+    """Packs the image folder and writes the JSON lines to a run folder."""
+    out = run_dir(spark, "pack_frames")
+    packed = frames.pack_frames(*_t(spark, root, "image_files"))
+    packed.select("frame_id", "filename", "data", "line").write.parquet(f"{out}/frames")
+    written = spark.read.parquet(f"{out}/frames")
+    written.orderBy("frame_id").select("line").write.text(f"{out}/lines")
+    return written.select("frame_id", "filename", "data")
+
+
+def background_removal_batch(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "background_removal_batch")
+    return frames.background_removal_batch(read_table(spark, root, "frame_lines"), out)

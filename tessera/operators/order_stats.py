@@ -21,37 +21,48 @@ def approx_cuts(df: DataFrame, column: str, probs: Sequence[float], accuracy: in
     return agg.select("n", *[F.get(F.col("qs"), i).alias(f"q{i}") for i in range(len(probs))])
 
 
-def exact_cuts(df: DataFrame, column: str, probs: Sequence[float], tiebreak: Sequence[str] = ()) -> DataFrame:
-    """One row: ``n`` and ``q0, q1, …`` where ``q_i`` is the value at 1-based
-    position ceil(p_i * n) of the non-NULL values sorted ascending.
-
-    The values are range-partitioned and sorted (``tiebreak`` columns spread a
-    value repeated many times over several partitions), then checkpointed to the
-    shared checkpoint folder so row ids are fixed.  Per-partition counts (one
-    row per partition) give each partition's offset, and the rows at the target
-    positions are picked out.  No step gathers the values into one task."""
-    spark = df.sparkSession
-    spread = F.xxhash64(*[F.col(c) for c in tiebreak]) if tiebreak else F.lit(0)
-    values = df.where(F.col(column).isNotNull()).select(F.col(column).alias("v"), spread.alias("spread"))
+def number_rows(df: DataFrame, order: Sequence[str], spread: Sequence[str] = ()) -> DataFrame:
+    """``df`` plus ``row_number`` (1-based) in ascending ``order``, without a
+    global window.
+
+    Rows are range-partitioned and sorted (``spread`` columns are a tie-break
+    that lets a value repeated many times span several partitions), then
+    checkpointed to the shared checkpoint folder so the row ids are fixed.
+    Per-partition counts (one row per partition) give each partition's offset.
+    No step gathers the rows into one task."""
+    keys = list(order) + list(spread)
     ranked = (
-        values.repartitionByRange("v", "spread")
-        .sortWithinPartitions("v", "spread")
-        .select("v", F.spark_partition_id().alias("pid"), F.monotonically_increasing_id().alias("rid"))
+        df.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_rid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    per_part = ranked.groupBy("pid").agg(F.count("*").alias("cnt"), F.min("rid").alias("first_rid"))
-    before = Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    per_part = ranked.groupBy("_pid").agg(F.count("*").alias("_cnt"), F.min("_rid").alias("_first"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: a bounded table, so the window and broadcast are safe.
-    offsets = per_part.withColumn("offset", F.coalesce(F.sum("cnt").over(before), F.lit(0)))
-    total = per_part.agg(F.coalesce(F.sum("cnt"), F.lit(0)).alias("n"))
+    offsets = per_part.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+    numbered = ranked.join(F.broadcast(offsets.select("_pid", "_offset", "_first")), "_pid")
+    return numbered.withColumn("row_number", F.col("_offset") + F.col("_rid") - F.col("_first") + 1).drop(
+        "_pid", "_rid", "_offset", "_first"
+    )
+
+
+def exact_cuts(df: DataFrame, column: str, probs: Sequence[float], tiebreak: Sequence[str] = ()) -> DataFrame:
+    """One row: ``n`` and ``q0, q1, …`` where ``q_i`` is the value at 1-based
+    position ceil(p_i * n) of the non-NULL values sorted ascending (discrete
+    percentiles), found with :func:`number_rows`."""
+    spread = [F.xxhash64(*[F.col(c) for c in tiebreak]).alias("spread")] if tiebreak else []
+    values = df.where(F.col(column).isNotNull()).select(F.col(column).alias("v"), *spread)
+    positioned = number_rows(values, ["v"], ["spread"] if tiebreak else [])
+    total = positioned.agg(F.count("*").alias("n"))
     targets = total.select(
         "n", *[F.ceil(F.lit(p) * F.col("n")).cast("bigint").alias(f"k{i}") for i, p in enumerate(probs)]
     )
-    positioned = ranked.join(F.broadcast(offsets), "pid").select(
-        "v", (F.col("offset") + F.col("rid") - F.col("first_rid") + 1).alias("pos")
-    )
     hits = positioned.crossJoin(F.broadcast(targets))
-    picks = hits.agg(*[F.max(F.when(F.col("pos") == F.col(f"k{i}"), F.col("v"))).alias(f"q{i}") for i in range(len(probs))])
+    picks = hits.agg(
+        *[F.max(F.when(F.col("row_number") == F.col(f"k{i}"), F.col("v"))).alias(f"q{i}") for i in range(len(probs))]
+    )
     return total.crossJoin(picks)
 
 
