@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans import frames, ingest, ratings, segments, shop
+from tessera.plans import frames, ingest, ratings, reports, segments, shop, shop_load, shop_notebook
+from tessera.streaming import frames as frame_streams
+from tessera.streaming import ratings as rating_streams
 from tessera.session import run_dir
 from tessera.sources.tables import read_table
 
@@ -287,3 +289,75 @@ def pack_frames(spark: SparkSession, root: str) -> DataFrame:
 def background_removal_batch(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "background_removal_batch")
     return frames.background_removal_batch(read_table(spark, root, "frame_lines"), out)
+
+
+# Whole report jobs over raw text lines ---------------------------------------
+
+def _report(spark: SparkSession, root: str, build, key: str, name: str) -> DataFrame:
+    lines = read_table(spark, root, "text_lines")
+    return reports.write_report_job(build(lines), lines, key, run_dir(spark, name))
+
+
+def movie_rating_report(spark: SparkSession, root: str) -> DataFrame:
+    return _report(spark, root, reports.movie_rating_report, "movie_id", "movie_rating_report")
+
+
+def genre_rating_report(spark: SparkSession, root: str) -> DataFrame:
+    return _report(spark, root, reports.genre_rating_report, "genre", "genre_rating_report")
+
+
+def gender_rating_report(spark: SparkSession, root: str) -> DataFrame:
+    return _report(spark, root, reports.gender_rating_report, "movie_id", "gender_rating_report")
+
+
+def age_group_rating_report(spark: SparkSession, root: str) -> DataFrame:
+    return _report(spark, root, reports.age_group_rating_report, "movie_id", "age_group_rating_report")
+
+
+def occupation_rating_report(spark: SparkSession, root: str) -> DataFrame:
+    return _report(spark, root, reports.occupation_rating_report, "occupation_id", "occupation_rating_report")
+
+
+def yearly_rating_report(spark: SparkSession, root: str) -> DataFrame:
+    return _report(spark, root, reports.yearly_rating_report, "year", "yearly_rating_report")
+
+
+def rating_report_lines(spark: SparkSession, root: str) -> DataFrame:
+    return reports.rating_report_lines(*_t(spark, root, "ratings", "movies", "users", "occupations"))
+
+
+# Shop load and notebook ------------------------------------------------------
+
+SHOP_TABLES = ("customers", "products", "purchases", "order_lines", "reviews")
+
+
+def shop_tables_load(spark: SparkSession, root: str) -> DataFrame:
+    return shop_load.load_shop_tables(*_t(spark, root, *SHOP_TABLES), run_dir(spark, "shop_tables_load"))
+
+
+def shop_analysis_notebook(spark: SparkSession, root: str) -> DataFrame:
+    return shop_notebook.shop_analysis_notebook(*_t(spark, root, *SHOP_TABLES), run_dir(spark, "shop_analysis_notebook"))
+
+
+# Streaming jobs: the table folder is the source, one table picked by name ------
+
+def rating_lines_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return rating_streams.rating_lines_stream_ingest(
+        spark, root, run_dir(spark, "rating_lines_stream_ingest"), glob="text_lines.parquet"
+    )
+
+
+def movie_stats_stream(spark: SparkSession, root: str) -> DataFrame:
+    return rating_streams.movie_stats_stream(
+        spark, root, read_table(spark, root, "movies"), run_dir(spark, "movie_stats_stream"), glob="ratings.parquet"
+    )
+
+
+def frame_parse_stream(spark: SparkSession, root: str) -> DataFrame:
+    return frame_streams.frame_parse_stream(spark, root, run_dir(spark, "frame_parse_stream"), glob="frame_lines.parquet")
+
+
+def background_removal_stream(spark: SparkSession, root: str) -> DataFrame:
+    return frame_streams.background_removal_stream(
+        spark, root, run_dir(spark, "background_removal_stream"), glob="frame_lines.parquet"
+    )

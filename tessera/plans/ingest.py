@@ -202,3 +202,47 @@ def rating_ingest_audit(lines: DataFrame) -> DataFrame:
         F.explode(F.array(*[F.struct(F.lit(n).alias("outcome"), F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias("n")) for n in names])).alias("r")
     )
     return long.select("r.outcome", "r.n")
+
+
+# Reference SQL (DuckDB) over the text_lines view ----------------------------------
+
+_TOKENS_SQL = r"""
+SELECT path, line_no, value, cleaned,
+       list_transform(regexp_split_to_array(cleaned, '::|[,;]\s*|\t'),
+                      lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS f
+FROM (SELECT path, line_no, value,
+             regexp_replace(regexp_replace(value, '[\x{FEFF}\r]', '', 'g'), '^[ \t]+|[ \t]+$', '', 'g') AS cleaned
+      FROM text_lines WHERE starts_with(path, 'ratings/'))
+"""
+_WHOLE = r"CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS BIGINT) END"
+_NUMBER = r"CASE WHEN regexp_full_match({x}, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST({x} AS DOUBLE) END"
+
+_OUTCOMES_SQL = f"""
+SELECT path, line_no, value,
+       CASE WHEN cleaned = '' OR NOT regexp_matches(cleaned, '^[0-9-]') THEN 'ignored'
+            WHEN len(f) < 3 THEN 'too_few_fields'
+            WHEN movie_id IS NULL OR rating IS NULL OR NOT isfinite(rating) THEN 'bad_number'
+            ELSE 'ok' END AS outcome,
+       user_id, movie_id, rating, ts
+FROM (SELECT *, {_WHOLE.format(x='f[1]')} AS user_id, {_WHOLE.format(x='f[2]')} AS movie_id,
+             {_NUMBER.format(x='f[3]')} AS rating, {_WHOLE.format(x='f[4]')} AS ts
+      FROM ({_TOKENS_SQL}))
+"""
+
+PARSE_RATING_LINES_SQL = f"""
+SELECT path, line_no, user_id, movie_id, rating, ts FROM ({_OUTCOMES_SQL}) WHERE outcome = 'ok'
+"""
+
+REJECTED_RATING_LINES_SQL = f"""
+SELECT path, line_no, value, outcome AS reason FROM ({_OUTCOMES_SQL})
+WHERE outcome IN ('too_few_fields', 'bad_number')
+"""
+
+RATING_FILE_AUDIT_SQL = f"""
+SELECT path, count(*) AS n_lines,
+       count(*) FILTER (WHERE outcome = 'ignored') AS n_ignored,
+       count(*) FILTER (WHERE outcome = 'too_few_fields') AS n_too_few_fields,
+       count(*) FILTER (WHERE outcome = 'bad_number') AS n_bad_number,
+       count(*) FILTER (WHERE outcome = 'ok') AS n_accepted
+FROM ({_OUTCOMES_SQL}) GROUP BY path
+"""

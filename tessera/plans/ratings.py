@@ -270,3 +270,157 @@ def ratings_without_dimension(ratings: DataFrame, movies: DataFrame, users: Data
     )
     out = unknown_movie.crossJoin(user_side)
     return out.select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["n_rows", "n_unknown_movie", "n_null_user", "n_unknown_user"]])
+
+
+# Reference SQL (DuckDB) for checking the analyses above --------------------------
+# Views: ratings, movies, users, occupations, as the tables.
+
+_GENRE_PIECES_SQL = r"""list_filter(
+    list_transform(string_split(coalesce(genres, ''), '|'), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')),
+    lambda x: x <> '' AND lower(x) <> '(no genres listed)')"""
+_MOVIE_GENRES_SQL = f"""SELECT movie_id, unnest(g) AS genre, CAST(generate_subscripts(g, 1) AS INTEGER) AS position
+    FROM (SELECT movie_id, {_GENRE_PIECES_SQL} AS g FROM movies)"""
+_COHORTS_SQL = r"""SELECT user_id,
+    CASE WHEN upper(substr(regexp_replace(gender, '^\s+|\s+$', '', 'g'), 1, 1)) IN ('M', 'F')
+         THEN upper(substr(regexp_replace(gender, '^\s+|\s+$', '', 'g'), 1, 1)) END AS gender,
+    CASE WHEN age IS NULL THEN NULL WHEN age < 18 THEN '0-18' WHEN age < 35 THEN '18-35'
+         WHEN age < 50 THEN '35-50' ELSE '50+' END AS age_group,
+    occupation_id
+  FROM users"""
+
+MOVIE_RATING_STATS_SQL = """
+SELECT r.movie_id, coalesce(m.title, 'MovieID ' || CAST(r.movie_id AS VARCHAR)) AS title,
+       avg(r.rating) AS avg_rating, count(*) AS n_ratings
+FROM ratings r LEFT JOIN movies m ON m.movie_id = r.movie_id
+WHERE isfinite(r.rating)
+GROUP BY r.movie_id, m.title
+"""
+
+MOVIE_RATING_STATS_KNOWN_ONLY_SQL = """
+SELECT r.movie_id, m.title, avg(r.rating) AS avg_rating, count(*) AS n_ratings
+FROM ratings r JOIN movies m ON m.movie_id = r.movie_id
+WHERE isfinite(r.rating)
+GROUP BY r.movie_id, m.title
+"""
+
+TOP_RATED_MOVIES_SQL = f"""
+SELECT CAST(rank AS INTEGER) AS rank, movie_id, title, avg_rating, n_ratings FROM (
+  SELECT *, row_number() OVER (ORDER BY avg_rating DESC, movie_id) AS rank
+  FROM ({MOVIE_RATING_STATS_SQL}) WHERE n_ratings >= 5)
+WHERE rank <= 10
+"""
+
+TOP_RATED_MOVIE_SQL = f"""
+SELECT movie_id, title, avg_rating, n_ratings FROM ({TOP_RATED_MOVIES_SQL}) WHERE rank = 1
+"""
+
+MOVIE_GENRES_SQL = f"SELECT movie_id, position, genre FROM ({_MOVIE_GENRES_SQL})"
+
+GENRE_RATING_STATS_SQL = f"""
+SELECT g.genre, avg(r.rating) AS avg_rating, count(*) AS n_ratings
+FROM ratings r JOIN ({_MOVIE_GENRES_SQL}) g ON g.movie_id = r.movie_id
+WHERE isfinite(r.rating)
+GROUP BY g.genre
+"""
+
+USER_COHORTS_SQL = _COHORTS_SQL
+
+MOVIE_RATING_BY_GENDER_SQL = f"""
+SELECT r.movie_id, coalesce(m.title, 'MovieID ' || CAST(r.movie_id AS VARCHAR)) AS title,
+       avg(CASE WHEN u.gender = 'M' THEN r.rating END) AS male_avg,
+       avg(CASE WHEN u.gender = 'F' THEN r.rating END) AS female_avg
+FROM ratings r JOIN ({_COHORTS_SQL}) u ON u.user_id = r.user_id AND u.gender IS NOT NULL
+LEFT JOIN movies m ON m.movie_id = r.movie_id
+WHERE isfinite(r.rating)
+GROUP BY r.movie_id, m.title
+"""
+
+MOVIE_RATING_BY_AGE_GROUP_SQL = f"""
+SELECT r.movie_id, coalesce(m.title, 'MovieID ' || CAST(r.movie_id AS VARCHAR)) AS title,
+       avg(CASE WHEN u.age_group = '0-18' THEN r.rating END) AS age_0_18,
+       avg(CASE WHEN u.age_group = '18-35' THEN r.rating END) AS age_18_35,
+       avg(CASE WHEN u.age_group = '35-50' THEN r.rating END) AS age_35_50,
+       avg(CASE WHEN u.age_group = '50+' THEN r.rating END) AS age_50_plus
+FROM ratings r JOIN ({_COHORTS_SQL}) u ON u.user_id = r.user_id AND u.age_group IS NOT NULL
+LEFT JOIN movies m ON m.movie_id = r.movie_id
+WHERE isfinite(r.rating)
+GROUP BY r.movie_id, m.title
+"""
+
+OCCUPATION_RATING_STATS_SQL = """
+SELECT o.occupation_id, o.occupation, avg(r.rating) AS avg_rating, count(*) AS n_ratings
+FROM ratings r JOIN users u ON u.user_id = r.user_id
+JOIN occupations o ON o.occupation_id = u.occupation_id
+WHERE isfinite(r.rating)
+GROUP BY o.occupation_id, o.occupation
+"""
+
+OCCUPATION_GENDER_RATING_STATS_SQL = f"""
+SELECT o.occupation_id, u.gender, o.occupation, avg(r.rating) AS avg_rating, count(*) AS n_ratings
+FROM ratings r JOIN ({_COHORTS_SQL}) u ON u.user_id = r.user_id AND u.gender IS NOT NULL
+JOIN occupations o ON o.occupation_id = u.occupation_id
+WHERE isfinite(r.rating)
+GROUP BY o.occupation_id, u.gender, o.occupation
+"""
+
+YEARLY_RATING_STATS_SQL = """
+SELECT CAST(year(epoch_ms(ts * 1000)) AS INTEGER) AS year, count(*) AS n_ratings, avg(rating) AS avg_rating
+FROM ratings WHERE isfinite(rating) AND ts IS NOT NULL
+GROUP BY 1 ORDER BY 1
+"""
+
+USER_RATING_STATS_SQL = """
+SELECT user_id, count(*) AS n_ratings, avg(rating) AS avg_rating, count(DISTINCT movie_id) AS n_movies,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM ratings WHERE isfinite(rating) AND user_id IS NOT NULL
+GROUP BY user_id
+"""
+
+GENRE_RATING_BY_GENDER_SQL = f"""
+SELECT g.genre,
+       avg(CASE WHEN u.gender = 'M' THEN r.rating END) AS male_avg,
+       avg(CASE WHEN u.gender = 'F' THEN r.rating END) AS female_avg,
+       count(*) AS n_ratings
+FROM ratings r JOIN ({_COHORTS_SQL}) u ON u.user_id = r.user_id AND u.gender IS NOT NULL
+JOIN ({_MOVIE_GENRES_SQL}) g ON g.movie_id = r.movie_id
+WHERE isfinite(r.rating)
+GROUP BY g.genre
+"""
+
+GENRE_RATING_BY_AGE_GROUP_SQL = f"""
+SELECT g.genre,
+       avg(CASE WHEN u.age_group = '0-18' THEN r.rating END) AS age_0_18,
+       avg(CASE WHEN u.age_group = '18-35' THEN r.rating END) AS age_18_35,
+       avg(CASE WHEN u.age_group = '35-50' THEN r.rating END) AS age_35_50,
+       avg(CASE WHEN u.age_group = '50+' THEN r.rating END) AS age_50_plus
+FROM ratings r JOIN ({_COHORTS_SQL}) u ON u.user_id = r.user_id AND u.age_group IS NOT NULL
+JOIN ({_MOVIE_GENRES_SQL}) g ON g.movie_id = r.movie_id
+WHERE isfinite(r.rating)
+GROUP BY g.genre
+"""
+
+YEARLY_GENRE_RATING_STATS_SQL = f"""
+SELECT CAST(year(epoch_ms(r.ts * 1000)) AS INTEGER) AS year, g.genre, avg(r.rating) AS avg_rating, count(*) AS n_ratings
+FROM ratings r JOIN ({_MOVIE_GENRES_SQL}) g ON g.movie_id = r.movie_id
+WHERE isfinite(r.rating) AND r.ts IS NOT NULL
+GROUP BY 1, 2
+"""
+
+TOP_RATED_MOVIE_PER_GENRE_SQL = f"""
+SELECT genre, movie_id, title, avg_rating, n_ratings FROM (
+  SELECT g.genre, s.movie_id, m.title, s.avg_rating, s.n_ratings,
+         row_number() OVER (PARTITION BY g.genre ORDER BY s.avg_rating DESC, s.movie_id) AS rn
+  FROM ({MOVIE_RATING_STATS_KNOWN_ONLY_SQL}) s
+  JOIN (SELECT DISTINCT movie_id, genre FROM ({_MOVIE_GENRES_SQL})) g ON g.movie_id = s.movie_id
+  JOIN movies m ON m.movie_id = s.movie_id
+  WHERE s.n_ratings >= 5)
+WHERE rn = 1
+"""
+
+RATINGS_WITHOUT_DIMENSION_SQL = """
+SELECT count(*) AS n_rows,
+       count(*) FILTER (WHERE m.movie_id IS NULL) AS n_unknown_movie,
+       count(*) FILTER (WHERE r.user_id IS NULL) AS n_null_user,
+       count(*) FILTER (WHERE r.user_id IS NOT NULL AND u.user_id IS NULL) AS n_unknown_user
+FROM ratings r LEFT JOIN movies m ON m.movie_id = r.movie_id LEFT JOIN users u ON u.user_id = r.user_id
+"""

@@ -115,3 +115,44 @@ def customer_segments_by_country(purchases: DataFrame, lines: DataFrame, custome
     seg = customer_segments(purchases, lines, exact).select("customer_id", "customer_group")
     per_group = seg.join(customers.select("customer_id", "country"), "customer_id", "left")
     return per_group.groupBy("country", "customer_group").agg(F.count("*").alias("n_customers"))
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------------
+# Half-up rounding is done in integers: round(a / b) = (2a + b) // (2b) for a >= 0.
+
+CUSTOMER_METRICS_SQL = """
+WITH ov AS (
+  SELECT order_id, sum(price + freight) AS order_value FROM order_lines GROUP BY order_id
+), j AS (
+  SELECT p.customer_id, p.order_id, p.purchase_ts, ov.order_value
+  FROM purchases p JOIN ov ON ov.order_id = p.order_id
+), c AS (
+  SELECT customer_id, count(DISTINCT order_id) AS total_orders,
+         CAST(sum(order_value) * 100 AS HUGEINT) AS s100, count(order_value) AS k,
+         min(purchase_ts) AS first_purchase, max(purchase_ts) AS last_purchase,
+         CAST(date_diff('day', CAST(min(purchase_ts) AS DATE), CAST(max(purchase_ts) AS DATE)) + 1 AS INTEGER) AS active_days
+  FROM j GROUP BY customer_id
+)
+SELECT customer_id, total_orders,
+       CASE WHEN k > 0 THEN CAST(CAST((2 * s100 + k) // (2 * k) AS DECIMAL(38, 0)) / 100 AS DECIMAL(38, 2)) END AS avg_order_value,
+       first_purchase, last_purchase, active_days,
+       CAST((2 * CAST(total_orders AS HUGEINT) * 1000000 + active_days) // (2 * active_days) AS DOUBLE) / 1000000 AS purchase_frequency
+FROM c
+"""
+
+CUSTOMER_SEGMENTS_EXACT_SQL = f"""
+WITH m AS ({CUSTOMER_METRICS_SQL}),
+v AS (SELECT avg_order_value AS x, row_number() OVER (ORDER BY avg_order_value) AS rn, count(*) OVER () AS n
+      FROM m WHERE avg_order_value IS NOT NULL),
+f AS (SELECT purchase_frequency AS x, row_number() OVER (ORDER BY purchase_frequency) AS rn, count(*) OVER () AS n
+      FROM m WHERE purchase_frequency IS NOT NULL),
+cuts AS (SELECT (SELECT x FROM v WHERE rn = ceil(0.33 * n)) AS v33, (SELECT x FROM v WHERE rn = ceil(0.66 * n)) AS v66,
+                (SELECT x FROM f WHERE rn = ceil(0.33 * n)) AS f33, (SELECT x FROM f WHERE rn = ceil(0.66 * n)) AS f66),
+t AS (
+  SELECT m.customer_id, m.total_orders, m.avg_order_value, m.purchase_frequency,
+         CASE WHEN m.total_orders = 1 THEN 'Low' WHEN m.total_orders BETWEEN 2 AND 3 THEN 'Mid' ELSE 'High' END AS orders_tier,
+         CASE WHEN m.avg_order_value <= cuts.v33 THEN 'Low' WHEN m.avg_order_value <= cuts.v66 THEN 'Mid' ELSE 'High' END AS value_tier,
+         CASE WHEN m.purchase_frequency <= cuts.f33 THEN 'Low' WHEN m.purchase_frequency <= cuts.f66 THEN 'Mid' ELSE 'High' END AS frequency_tier
+  FROM m CROSS JOIN cuts)
+SELECT *, orders_tier || '-' || value_tier || '-' || frequency_tier AS customer_group FROM t
+"""

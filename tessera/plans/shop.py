@@ -300,3 +300,161 @@ def orders_without_items(purchases: DataFrame, lines: DataFrame) -> DataFrame:
         F.when(F.col("n_l").isNull(), "no_items").otherwise("no_order").alias("side"),
         F.coalesce(F.col("n_p"), F.col("n_l")).alias("n_rows"),
     )
+
+
+# Reference SQL (DuckDB) for checking the analyses above --------------------------
+# Views: customers, products, purchases, order_lines, reviews, as the tables.
+
+SCORE_VALUE_SQL = r"""CASE WHEN regexp_full_match(regexp_replace(score, '^\s+|\s+$', '', 'g'),
+    '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+  THEN TRY_CAST(regexp_replace(score, '^\s+|\s+$', '', 'g') AS DOUBLE) END"""
+
+_DIFF_SQL = "date_diff('day', CAST(l.shipping_limit_ts AS DATE), CAST(p.carrier_ts AS DATE))"
+_STATUS_SQL = f"""CASE WHEN {_DIFF_SQL} < 0 THEN 'Good' WHEN {_DIFF_SQL} = 0 THEN 'On time'
+                       WHEN {_DIFF_SQL} > 0 THEN 'Late' END"""
+
+SHOP_TOTALS_SQL = """
+SELECT (SELECT count(DISTINCT customer_id) FROM customers) AS n_customers,
+       (SELECT count(*) FROM order_lines) AS n_order_items,
+       (SELECT count(DISTINCT order_id) FROM order_lines) AS n_orders,
+       (SELECT count(*) FROM (SELECT DISTINCT seller_id FROM order_lines)) AS n_sellers
+"""
+
+ORDERS_BY_COUNTRY_SQL = """
+SELECT c.country, count(*) AS total_orders
+FROM purchases p JOIN customers c ON c.customer_id = p.customer_id
+GROUP BY c.country ORDER BY total_orders DESC, c.country NULLS LAST
+"""
+
+ORDERS_BY_YEAR_MONTH_SQL = """
+SELECT CAST(year(purchase_ts) AS INTEGER) AS order_year, CAST(month(purchase_ts) AS INTEGER) AS order_month,
+       count(*) AS total_orders
+FROM purchases GROUP BY 1, 2 ORDER BY 1, 2 DESC
+"""
+
+REVIEW_SCORE_FLAGS_SQL = f"""
+SELECT review_id, order_id, v AS score_value,
+       v = 1 AS level_1, v = 2 AS level_2, v = 3 AS level_3, v = 4 AS level_4, v = 5 AS level_5
+FROM (SELECT review_id, order_id, {SCORE_VALUE_SQL} AS v FROM reviews)
+"""
+
+REVIEW_SCORE_DISTRIBUTION_SQL = f"""
+SELECT avg(v) AS avg_score,
+       count(*) FILTER (WHERE v = 1) AS level_1, count(*) FILTER (WHERE v = 2) AS level_2,
+       count(*) FILTER (WHERE v = 3) AS level_3, count(*) FILTER (WHERE v = 4) AS level_4,
+       count(*) FILTER (WHERE v = 5) AS level_5
+FROM (SELECT {SCORE_VALUE_SQL} AS v FROM reviews)
+"""
+
+CATEGORY_REVENUE_SQL = """
+SELECT pr.category, CAST(sum(l.price + l.freight) AS DECIMAL(38, 2)) AS revenue
+FROM order_lines l JOIN purchases p ON p.order_id = l.order_id
+JOIN products pr ON pr.product_id = l.product_id
+WHERE p.purchase_ts >= TIMESTAMP '2024-01-01' AND p.purchase_ts < TIMESTAMP '2025-01-01'
+GROUP BY pr.category ORDER BY revenue DESC NULLS LAST, pr.category NULLS LAST
+"""
+
+MONTHLY_CATEGORY_REVENUE_SQL = """
+SELECT CAST(year(p.purchase_ts) AS INTEGER) AS order_year, CAST(month(p.purchase_ts) AS INTEGER) AS order_month,
+       pr.category, CAST(sum(l.price + l.freight) AS DECIMAL(38, 2)) AS revenue
+FROM order_lines l JOIN purchases p ON p.order_id = l.order_id
+JOIN products pr ON pr.product_id = l.product_id
+GROUP BY 1, 2, 3
+"""
+
+CATEGORY_REVIEW_SCORES_SQL = f"""
+SELECT pr.category, count(*) AS order_count, avg({SCORE_VALUE_SQL}) AS avg_score
+FROM order_lines l JOIN reviews r ON r.order_id = l.order_id
+JOIN products pr ON pr.product_id = l.product_id
+GROUP BY pr.category
+"""
+
+BEST_SELLING_CATEGORY_SQL = f"""
+SELECT * FROM ({CATEGORY_REVIEW_SCORES_SQL}) ORDER BY order_count DESC, category NULLS LAST LIMIT 1
+"""
+
+BEST_SELLING_PRODUCT_SQL = f"""
+SELECT l.product_id, count(*) AS order_count, avg({SCORE_VALUE_SQL}) AS avg_score
+FROM order_lines l JOIN reviews r ON r.order_id = l.order_id
+GROUP BY l.product_id ORDER BY order_count DESC, l.product_id NULLS LAST LIMIT 1
+"""
+
+SHIPPING_DELAY_SQL = f"""
+SELECT l.order_id, l.line_no, CAST({_DIFF_SQL} AS INTEGER) AS shipping_diff, {_STATUS_SQL} AS status
+FROM order_lines l JOIN purchases p ON p.order_id = l.order_id
+"""
+
+SELLER_SHIPPING_PERFORMANCE_SQL = f"""
+SELECT l.seller_id, count(*) AS n_items,
+       count(*) FILTER (WHERE {_DIFF_SQL} < 0) AS n_good,
+       count(*) FILTER (WHERE {_DIFF_SQL} = 0) AS n_on_time,
+       count(*) FILTER (WHERE {_DIFF_SQL} > 0) AS n_late,
+       count(*) FILTER (WHERE {_DIFF_SQL} IS NULL) AS n_unknown,
+       avg({_DIFF_SQL}) AS avg_diff
+FROM order_lines l JOIN purchases p ON p.order_id = l.order_id
+GROUP BY l.seller_id
+"""
+
+LATE_SHIPPING_BY_MONTH_SQL = f"""
+SELECT CAST(year(p.purchase_ts) AS INTEGER) AS order_year, CAST(month(p.purchase_ts) AS INTEGER) AS order_month,
+       count(*) AS n_items, count(*) FILTER (WHERE {_DIFF_SQL} > 0) AS n_late,
+       count(*) FILTER (WHERE {_DIFF_SQL} IS NULL) AS n_unknown
+FROM order_lines l JOIN purchases p ON p.order_id = l.order_id
+GROUP BY 1, 2
+"""
+
+REVIEW_SCORE_BY_SHIPPING_STATUS_SQL = f"""
+SELECT {_STATUS_SQL} AS status, count(*) AS n_rows, avg({SCORE_VALUE_SQL}) AS avg_score
+FROM order_lines l JOIN purchases p ON p.order_id = l.order_id JOIN reviews r ON r.order_id = l.order_id
+GROUP BY 1
+"""
+
+SELLER_RANKING_SQL = """
+SELECT seller_id, CAST(sum(price + freight) AS DECIMAL(38, 2)) AS total_revenue, count(DISTINCT order_id) AS total_orders
+FROM order_lines GROUP BY seller_id
+ORDER BY total_revenue DESC NULLS LAST, total_orders DESC, seller_id NULLS LAST
+"""
+
+TOP_SELLERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC NULLS LAST, total_orders DESC, seller_id NULLS LAST) AS INTEGER) AS rank,
+       seller_id, total_revenue, total_orders
+FROM ({SELLER_RANKING_SQL}) ORDER BY rank LIMIT 10
+"""
+
+SELLER_CATEGORY_REVENUE_SQL = """
+SELECT l.seller_id, pr.category, CAST(sum(l.price + l.freight) AS DECIMAL(38, 2)) AS revenue, count(*) AS n_items
+FROM order_lines l JOIN products pr ON pr.product_id = l.product_id
+GROUP BY l.seller_id, pr.category
+"""
+
+ORDER_VALUES_SQL = """
+SELECT order_id, count(*) AS n_lines, CAST(sum(price + freight) AS DECIMAL(38, 2)) AS order_value
+FROM order_lines GROUP BY order_id
+"""
+
+COUNTRY_REVENUE_SQL = """
+SELECT c.country, CAST(sum(l.price + l.freight) AS DECIMAL(38, 2)) AS revenue, count(DISTINCT l.order_id) AS n_orders
+FROM order_lines l JOIN purchases p ON p.order_id = l.order_id JOIN customers c ON c.customer_id = p.customer_id
+GROUP BY c.country
+"""
+
+YEARLY_REVENUE_SQL = """
+SELECT CAST(year(p.purchase_ts) AS INTEGER) AS order_year, CAST(sum(l.price + l.freight) AS DECIMAL(38, 2)) AS revenue,
+       count(DISTINCT l.order_id) AS n_orders
+FROM order_lines l JOIN purchases p ON p.order_id = l.order_id
+GROUP BY 1 ORDER BY 1
+"""
+
+CUSTOMERS_BY_COUNTRY_SQL = """
+SELECT c.country, count(DISTINCT c.customer_id) AS n_customers,
+       count(DISTINCT c.customer_id) FILTER (WHERE c.customer_id IN (SELECT customer_id FROM purchases)) AS n_buyers
+FROM customers c GROUP BY c.country
+"""
+
+ORDERS_WITHOUT_ITEMS_SQL = """
+SELECT order_id, 'no_items' AS side, count(*) AS n_rows FROM purchases
+WHERE order_id NOT IN (SELECT order_id FROM order_lines) GROUP BY order_id
+UNION ALL
+SELECT order_id, 'no_order' AS side, count(*) AS n_rows FROM order_lines
+WHERE order_id NOT IN (SELECT order_id FROM purchases) GROUP BY order_id
+"""
