@@ -7,6 +7,8 @@ becomes NULL instead of failing the load.  No type inference pass is run.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ EXPORT_COLUMNS = {
 
 def _canonical_types(table: str) -> dict[str, str]:
     out = {}
-    for part in TABLE_SCHEMAS[table].split(","):
+    for part in re.split(r",(?![^()]*\))", TABLE_SCHEMAS[table]):
         name, typ = part.strip().split(" ", 1)
         out[name] = typ
     return out
