@@ -294,8 +294,15 @@ def background_removal_batch(spark: SparkSession, root: str) -> DataFrame:
 # Whole report jobs over raw text lines ---------------------------------------
 
 def _report(spark: SparkSession, root: str, build, key: str, name: str) -> DataFrame:
+    """Run a report job; the parsed lines are kept for the report and its
+    left-out counts, so the raw text is tokenised once."""
     lines = read_table(spark, root, "text_lines")
-    return reports.write_report_job(build(lines), lines, key, run_dir(spark, name))
+    parsed = reports.keep_parsed(lines)
+    try:
+        return reports.write_report_job(build(lines), lines, key, run_dir(spark, name))
+    finally:
+        for df in parsed:
+            df.unpersist()
 
 
 def movie_rating_report(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ lines in order plus the counts of rows left out.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -168,6 +169,18 @@ def left_out_counts(lines: DataFrame) -> DataFrame:
     return audit.where(~F.col("outcome").isin("ok")).withColumnRenamed("outcome", "reason")
 
 
+def keep_parsed(lines: DataFrame) -> list[DataFrame]:
+    """Persist the tokenised rating, movie and user lines.  Later plans built
+    from the same ``lines`` match them in the cache, so a report and its
+    left-out counts tokenise the raw text once; lost blocks are recomputed."""
+    parsed = [
+        ingest.rating_line_outcomes(lines).persist(StorageLevel.MEMORY_AND_DISK),
+        ingest.parse_movie_lines(lines).persist(StorageLevel.MEMORY_AND_DISK),
+        ingest.parse_user_lines(lines).persist(StorageLevel.MEMORY_AND_DISK),
+    ]
+    return parsed
+
+
 def write_report_job(report: DataFrame, lines: DataFrame, key: str, out_dir: str) -> DataFrame:
     """Write ``report`` (key, line) as parquet and as ordered text (NULL key last,
     i.e. the summary after the per-key lines), plus the left-out counts.

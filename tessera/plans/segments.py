@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import half_up_ratio
-from tessera.operators.order_stats import approx_cuts, exact_cuts, tier
+from tessera.operators.order_stats import exact_cuts, tier
 from tessera.plans.shop import order_values
 
 CUT_PROBS = (0.33, 0.66)
@@ -45,26 +45,37 @@ def customer_metrics(purchases: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _cuts(metrics: DataFrame, exact: bool, accuracy: int) -> DataFrame:
-    """One row with value_q33, value_q66, freq_q33, freq_q66 and the value counts."""
+    """One row with value_q33, value_q66, freq_q33, freq_q66 and the value counts.
+
+    Approximate cuts for both metrics come from one aggregate (one pass over
+    the metrics); exact cuts run one distributed order statistic per metric."""
+    prefixes = dict(zip(SEGMENT_METRICS, ("value", "freq")))
+    if not exact:
+        aggs = []
+        for metric, prefix in prefixes.items():
+            aggs += [F.count(metric).alias(f"{prefix}_n"), F.percentile_approx(metric, list(CUT_PROBS), accuracy).alias(f"{prefix}_q")]
+        row = metrics.agg(*aggs)
+        cols = []
+        for prefix in prefixes.values():
+            cols += [F.col(f"{prefix}_n"), F.get(F.col(f"{prefix}_q"), 0).alias(f"{prefix}_q33"), F.get(F.col(f"{prefix}_q"), 1).alias(f"{prefix}_q66")]
+        return row.select(*cols)
     parts = []
-    for metric, prefix in zip(SEGMENT_METRICS, ("value", "freq")):
-        if exact:
-            c = exact_cuts(metrics, metric, CUT_PROBS, tiebreak=["customer_id"])
-        else:
-            c = approx_cuts(metrics, metric, CUT_PROBS, accuracy)
-        parts.append(
-            c.select(
-                F.col("n").alias(f"{prefix}_n"),
-                F.col("q0").alias(f"{prefix}_q33"),
-                F.col("q1").alias(f"{prefix}_q66"),
-            )
-        )
+    for metric, prefix in prefixes.items():
+        c = exact_cuts(metrics, metric, CUT_PROBS, tiebreak=["customer_id"])
+        parts.append(c.select(F.col("n").alias(f"{prefix}_n"), F.col("q0").alias(f"{prefix}_q33"), F.col("q1").alias(f"{prefix}_q66")))
     return parts[0].crossJoin(parts[1])
 
 
+def stored_metrics(purchases: DataFrame, lines: DataFrame) -> DataFrame:
+    """Customer metrics computed once and checkpointed to the shared checkpoint
+    folder, so the cuts and the labels read the same rows without running the
+    purchases x order lines plan twice."""
+    return customer_metrics(purchases, lines).checkpoint(eager=True)
+
+
 def customer_value_cuts(purchases: DataFrame, lines: DataFrame, exact: bool = False, accuracy: int = 1000) -> DataFrame:
     """Two rows (one per metric): q33, q66 and the number of non-NULL values."""
-    cuts = _cuts(customer_metrics(purchases, lines), exact, accuracy)
+    cuts = _cuts(customer_metrics(purchases, lines), exact, accuracy)  # one aggregate: no second pass
     rows = F.array(
         F.struct(F.lit("avg_order_value").alias("metric"), F.col("value_q33").cast("double").alias("q33"),
                  F.col("value_q66").cast("double").alias("q66"), F.col("value_n").alias("n_values")),
@@ -92,7 +103,7 @@ def segment_customers(metrics: DataFrame, cuts: DataFrame) -> DataFrame:
 
 def customer_segments(purchases: DataFrame, lines: DataFrame, exact: bool = False, accuracy: int = 1000) -> DataFrame:
     """Segments with approximate cuts (``exact=True``: discrete percentiles)."""
-    metrics = customer_metrics(purchases, lines)
+    metrics = stored_metrics(purchases, lines)
     return segment_customers(metrics, _cuts(metrics, exact, accuracy))
 
 
