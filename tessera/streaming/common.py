@@ -64,3 +64,10 @@ def run_stream(
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Text lines from a TCP socket as a stream (``value`` column), as a camera
+    sender produces them.  Not replayable, so restarts can lose lines; prefer a
+    file or message-queue source for production."""
+    return spark.readStream.format("socket").option("host", host).option("port", str(port)).load()
