@@ -66,6 +66,10 @@ def occupation_gender_rating_stats(spark: SparkSession, root: str) -> DataFrame:
     return ratings.occupation_gender_rating_stats(*_t(spark, root, "ratings", "users", "occupations"))
 
 
+def gender_age_rating_stats(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.gender_age_rating_stats(*_t(spark, root, "ratings", "users"))
+
+
 def yearly_rating_stats(spark: SparkSession, root: str) -> DataFrame:
     return ratings.yearly_rating_stats(*_t(spark, root, "ratings"))
 
@@ -170,6 +174,10 @@ def best_selling_product(spark: SparkSession, root: str) -> DataFrame:
     return shop.best_selling_product(*_t(spark, root, "order_lines", "reviews"))
 
 
+def seller_review_scores(spark: SparkSession, root: str) -> DataFrame:
+    return shop.seller_review_scores(*_t(spark, root, "order_lines", "reviews"))
+
+
 def shipping_delay(spark: SparkSession, root: str) -> DataFrame:
     return shop.shipping_delay(*_t(spark, root, "order_lines", "purchases"))
 

@@ -171,6 +171,16 @@ def occupation_gender_rating_stats(ratings: DataFrame, users: DataFrame, occupat
     )
 
 
+def gender_age_rating_stats(ratings: DataFrame, users: DataFrame, bounds: tuple[int, int, int] = DEFAULT_AGE_BOUNDS) -> DataFrame:
+    """Mean and count per (gender, age group) over all movies; users with either
+    cohort unknown are left out.  Ratings are summed per user first."""
+    cohorts = user_cohorts(users, bounds).where(F.col("gender").isNotNull() & F.col("age_group").isNotNull())
+    per_user = _per_user_totals(ratings).join(cohorts.select("user_id", "gender", "age_group"), "user_id")
+    return per_user.groupBy("gender", "age_group").agg(
+        (F.sum("s") / F.sum("n")).alias("avg_rating"), F.sum("n").cast("bigint").alias("n_ratings")
+    )
+
+
 def yearly_rating_stats(ratings: DataFrame) -> DataFrame:
     """Count and mean per UTC calendar year of the rating time, ascending."""
     dated = usable(ratings).where(F.col("ts").isNotNull())
@@ -424,3 +434,10 @@ SELECT count(*) AS n_rows,
        count(*) FILTER (WHERE r.user_id IS NOT NULL AND u.user_id IS NULL) AS n_unknown_user
 FROM ratings r LEFT JOIN movies m ON m.movie_id = r.movie_id LEFT JOIN users u ON u.user_id = r.user_id
 """
+
+GENDER_AGE_RATING_STATS_SQL = f"""
+SELECT u.gender, u.age_group, avg(r.rating) AS avg_rating, count(*) AS n_ratings
+FROM ratings r JOIN ({_COHORTS_SQL}) u ON u.user_id = r.user_id
+WHERE isfinite(r.rating) AND u.gender IS NOT NULL AND u.age_group IS NOT NULL
+GROUP BY u.gender, u.age_group
+"""

@@ -174,6 +174,12 @@ def best_selling_product(lines: DataFrame, reviews: DataFrame, k: int = 1) -> Da
     )
 
 
+def seller_review_scores(lines: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per seller (NULL one group): reviewed order items (line × review rows) and
+    their mean review score, as the category scores but by seller."""
+    return _review_summary(_reviewed_items(lines, reviews, "seller_id"), "seller_id")
+
+
 def shipping_rows(lines: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each line joined to every purchases row of its order, with shipping_diff and status."""
     joined = lines.join(purchases.select("order_id", "purchase_ts", "carrier_ts"), "order_id")
@@ -283,10 +289,10 @@ def yearly_revenue(lines: DataFrame, purchases: DataFrame) -> DataFrame:
 def customers_by_country(customers: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per country in customers: distinct customers and how many of them ordered."""
     buyers = purchases.select("customer_id").distinct().withColumn("bought", F.lit(True))
-    joined = customers.select("customer_id", "country").join(buyers, "customer_id", "left")
+    distinct_customers = customers.select("customer_id", "country").distinct()
+    joined = distinct_customers.join(buyers, "customer_id", "left")
     return joined.groupBy("country").agg(
-        F.count_distinct("customer_id").alias("n_customers"),
-        F.count_distinct(F.when(F.col("bought"), F.col("customer_id"))).alias("n_buyers"),
+        F.count("*").alias("n_customers"), F.count_if(F.col("bought").isNotNull()).alias("n_buyers")
     )
 
 
@@ -458,3 +464,9 @@ UNION ALL
 SELECT order_id, 'no_order' AS side, count(*) AS n_rows FROM order_lines
 WHERE order_id NOT IN (SELECT order_id FROM purchases) GROUP BY order_id
 """
+
+SELLER_REVIEW_SCORES_SQL = f"""
+SELECT l.seller_id, count(*) AS order_count, avg({SCORE_VALUE_SQL}) AS avg_score
+FROM order_lines l JOIN reviews r ON r.order_id = l.order_id
+GROUP BY l.seller_id
+"""
