@@ -17,6 +17,7 @@ FRAME_SCHEMA = "seq bigint, timestamp double, frame_id bigint, filename string,
 FRAME_QUARANTINE_SCHEMA = "seq bigint, value string"
 STATUS_SCHEMA = "seq bigint, frame_id bigint, status string, error string, output_name string"
 RESULT_SCHEMA = STATUS_SCHEMA + ", filename string, image binary"
+BATCH_LOG_SCHEMA = "status string, n bigint"
 
 
 def frame_parse_stream(
@@ -62,9 +63,12 @@ def background_removal_stream(
     to ``out_dir/results``; each output name's image is written to
     ``out_dir/images`` from the largest seq, unless an earlier batch already
     wrote a larger one (``out_dir/manifest``); status rows go to
-    ``out_dir/status``, which is returned."""
+    ``out_dir/status``, which is returned, and lines per status to
+    ``out_dir/batch_log``."""
     results_table, status_table, manifest = f"{out_dir}/results", f"{out_dir}/status", f"{out_dir}/manifest"
-    for table, schema in ((results_table, RESULT_SCHEMA), (status_table, STATUS_SCHEMA), (manifest, MANIFEST_SCHEMA)):
+    batch_log = f"{out_dir}/batch_log"
+    tables = ((results_table, RESULT_SCHEMA), (status_table, STATUS_SCHEMA), (manifest, MANIFEST_SCHEMA), (batch_log, BATCH_LOG_SCHEMA))
+    for table, schema in tables:
         ensure_table(spark, table, schema)
     lines = parquet_stream(spark, source, TABLE_SCHEMAS["frame_lines"], glob, max_files_per_trigger)
 
@@ -75,6 +79,7 @@ def background_removal_stream(
         previous = read_batches(spark, manifest, MANIFEST_SCHEMA, before=batch_id)
         write_batch(write_images(written, f"{out_dir}/images", previous), manifest, batch_id)
         write_batch(written.select(*STATUS_COLUMNS), status_table, batch_id)
+        write_batch(written.groupBy("status").agg(F.count("*").alias("n")), batch_log, batch_id)
 
     query = run_stream(lines, handle, f"{out_dir}/checkpoint", available_now=available_now)
     if available_now:

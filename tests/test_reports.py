@@ -47,3 +47,33 @@ def test_report_job_writes_ordered_text(spark, root, scratch):
     assert "is the highest rated movie" in text[-1].value
     left_out = {r.reason for r in spark.read.parquet(f"{scratch}/left_out").collect()}
     assert {"too_few_fields", "bad_number", "no_genre"} <= left_out
+
+
+def test_movie_report_matches_python(spark, root):
+    """The whole movie report recomputed in plain Python from the parsed rows."""
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from tessera.plans import ingest
+    from tessera.sources import read_table
+
+    lines = read_table(spark, root, "text_lines")
+    parsed = ingest.parse_rating_lines(lines).collect()
+    titles = {r.movie_id: r.title for r in ingest.parse_movie_lines(lines).collect()}
+    sums = {}
+    for r in parsed:
+        s, n = sums.get(r.movie_id, (0.0, 0))
+        sums[r.movie_id] = (s + r.rating, n + 1)
+
+    def one(x):
+        return str(Decimal(repr(x)).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP))
+
+    expected = {}
+    for m, (s, n) in sums.items():
+        title = titles.get(m, f"MovieID {m}")
+        expected[m] = f"{title}\tAverage rating: {one(s / n)} (Total ratings: {n})"
+    best = min((m for m, (s, n) in sums.items() if n >= 5), key=lambda m: (-sums[m][0] / sums[m][1], m))
+    bs, bn = sums[best]
+    expected[None] = (f"{titles.get(best, f'MovieID {best}')} is the highest rated movie with an average rating of "
+                      f"{one(bs / bn)} among movies with at least 5 ratings.")
+    got = {r.movie_id: r.line for r in reports.movie_rating_report(lines).collect()}
+    assert got == expected
