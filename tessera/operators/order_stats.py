@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import work_dir
+
 
 def approx_cuts(df: DataFrame, column: str, probs: Sequence[float], accuracy: int = 1000) -> DataFrame:
     """One row: ``n`` non-NULL values and ``q0, q1, …`` approximate quantiles.
@@ -31,6 +33,7 @@ def number_rows(df: DataFrame, order: Sequence[str], spread: Sequence[str] = ())
     Per-partition counts (one row per partition) give each partition's offset.
     No step gathers the rows into one task."""
     keys = list(order) + list(spread)
+    work_dir(df.sparkSession)
     ranked = (
         df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions.numeric import half_up_ratio
 from tessera.operators.order_stats import exact_cuts, tier
 from tessera.plans.shop import order_values
+from tessera.session import work_dir
 
 CUT_PROBS = (0.33, 0.66)
 SEGMENT_METRICS = ("avg_order_value", "purchase_frequency")
@@ -70,6 +71,7 @@ def stored_metrics(purchases: DataFrame, lines: DataFrame) -> DataFrame:
     """Customer metrics computed once and checkpointed to the shared checkpoint
     folder, so the cuts and the labels read the same rows without running the
     purchases x order lines plan twice."""
+    work_dir(purchases.sparkSession)
     return customer_metrics(purchases, lines).checkpoint(eager=True)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,15 +36,17 @@ def work_dir(spark: SparkSession) -> str:
 
     Streaming checkpoints, written intermediate tables and job outputs live
     under it, so it must be storage every executor can reach (HDFS, S3, NFS).
+    Only a local-mode session without the setting gets a scratch folder; on a
+    cluster the setting is required.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage before running this job"
-        )
-    spark.sparkContext.setCheckpointDir(path)
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage before running this job")
+        path = tempfile.mkdtemp(prefix="tessera-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
