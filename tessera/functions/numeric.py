@@ -16,6 +16,23 @@ def utc_year(epoch_seconds: Column) -> Column:
     return F.year(F.date_from_unix_date(whole_days.cast("int")))
 
 
+def local_year(epoch_seconds: Column, time_zone: str = "UTC") -> Column:
+    """Calendar year of epoch seconds on the wall clock of ``time_zone``.
+
+    The UTC wall-clock time is built from the seconds (no session zone
+    involved) and then converted to the given zone."""
+    if time_zone.upper() == "UTC":
+        return utc_year(epoch_seconds)
+    seconds_of_day = F.pmod(epoch_seconds, F.lit(SECONDS_PER_DAY))
+    day = F.date_from_unix_date(((epoch_seconds - seconds_of_day) / F.lit(SECONDS_PER_DAY)).cast("int"))
+    utc_wall = F.make_timestamp_ntz(
+        F.year(day), F.month(day), F.dayofmonth(day),
+        (seconds_of_day / 3600).cast("int"), (F.pmod(seconds_of_day, F.lit(3600)) / 60).cast("int"),
+        F.pmod(seconds_of_day, F.lit(60)).cast("decimal(8,6)"),
+    )
+    return F.year(F.convert_timezone(F.lit("UTC"), F.lit(time_zone), utc_wall))
+
+
 def half_up_ratio(num: Column, den: Column, scale: int, num_type: str = "decimal(30,2)") -> Column:
     """``num / den`` rounded half away from zero to ``scale`` decimals, as decimal(38, scale).
 

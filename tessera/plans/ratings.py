@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType
 
 from tessera.functions.cohorts import AGE_GROUPS, DEFAULT_AGE_BOUNDS, age_group, normalise_gender
 from tessera.functions.genres import genre_pieces
-from tessera.functions.numeric import utc_year
+from tessera.functions.numeric import local_year, utc_year
 from tessera.functions.parsing import is_finite
 
 UNKNOWN_TITLE_PREFIX = "MovieID "
@@ -181,11 +181,12 @@ def gender_age_rating_stats(ratings: DataFrame, users: DataFrame, bounds: tuple[
     )
 
 
-def yearly_rating_stats(ratings: DataFrame) -> DataFrame:
-    """Count and mean per UTC calendar year of the rating time, ascending."""
+def yearly_rating_stats(ratings: DataFrame, time_zone: str = "UTC") -> DataFrame:
+    """Count and mean per calendar year of the rating time (UTC unless another
+    zone is given; never the session zone), ascending."""
     dated = usable(ratings).where(F.col("ts").isNotNull())
     return (
-        dated.groupBy(utc_year(F.col("ts")).alias("year"))
+        dated.groupBy(local_year(F.col("ts"), time_zone).alias("year"))
         .agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("avg_rating"))
         .orderBy("year")
     )

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tessera.functions.numeric import half_up_ratio, utc_year
+from tessera.functions.numeric import half_up_ratio, local_year, utc_year
 from tessera.sources import read_shop_export, read_text_lines
 
 
@@ -52,3 +52,11 @@ def test_half_up_ratio_is_exact(spark):
     df = spark.createDataFrame([("1.00", 3), ("0.05", 2), ("-0.05", 2), ("2.675", 1)], "a string, b bigint")
     out = df.select(half_up_ratio(F.col("a").cast("decimal(10,3)"), F.col("b"), 2, "decimal(20,3)").alias("r")).collect()
     assert [str(r.r) for r in out] == ["0.33", "0.03", "-0.03", "2.68"]
+
+
+def test_local_year_uses_the_given_zone(spark):
+    df = spark.createDataFrame([(946684800,), (946684799,), (978307200 + 3600 * 10,)], "ts bigint")
+    ny = [r.y for r in df.select(local_year(F.col("ts"), "America/New_York").alias("y")).collect()]
+    tokyo = [r.y for r in df.select(local_year(F.col("ts"), "Asia/Tokyo").alias("y")).collect()]
+    assert ny == [1999, 1999, 2001]
+    assert tokyo == [2000, 2000, 2001]
