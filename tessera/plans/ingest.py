@@ -246,3 +246,68 @@ SELECT path, count(*) AS n_lines,
        count(*) FILTER (WHERE outcome = 'ok') AS n_accepted
 FROM ({_OUTCOMES_SQL}) GROUP BY path
 """
+
+_DIM_TOKENS_SQL = r"""
+SELECT path, line_no, cleaned,
+       list_transform(regexp_split_to_array(cleaned, '::|[,;]\s*|\t'),
+                      lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS f
+FROM (SELECT path, line_no,
+             regexp_replace(regexp_replace(value, '[\x{{FEFF}}\r]', '', 'g'), '^[ \t]+|[ \t]+$', '', 'g') AS cleaned
+      FROM text_lines WHERE {where})
+WHERE cleaned <> ''
+"""
+
+PARSE_MOVIE_LINES_SQL = f"""
+SELECT movie_id, title, genres_raw,
+       list_filter(list_transform(string_split(genres_raw, '|'), lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')),
+                   lambda x: x <> '' AND lower(x) <> '(no genres listed)') AS genres
+FROM (
+  SELECT {_WHOLE.format(x='f[1]')} AS movie_id,
+         regexp_replace(regexp_extract(cleaned, '^(.*?)(?:::|[,;]\\s*|\\t)(.*)(?:::|[,;]\\s*|\\t)(.*)$', 2), '^\\s+|\\s+$', '', 'g') AS title,
+         f[len(f)] AS genres_raw,
+         row_number() OVER (PARTITION BY {_WHOLE.format(x='f[1]')} ORDER BY path DESC, line_no DESC) AS rn
+  FROM ({_DIM_TOKENS_SQL.format(where="starts_with(path, 'movies/')")})
+  WHERE len(f) >= 3 AND {_WHOLE.format(x='f[1]')} IS NOT NULL)
+WHERE rn = 1
+"""
+
+PARSE_USER_LINES_SQL = f"""
+SELECT user_id, gender, age, occupation_id, zip FROM (
+  SELECT {_WHOLE.format(x='f[1]')} AS user_id,
+         CASE WHEN upper(substr(f[2], 1, 1)) IN ('M', 'F') THEN upper(substr(f[2], 1, 1)) END AS gender,
+         CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END AS age,
+         {_WHOLE.format(x='f[4]')} AS occupation_id,
+         CASE WHEN f[5] <> '' THEN f[5] END AS zip,
+         row_number() OVER (PARTITION BY {_WHOLE.format(x='f[1]')} ORDER BY path DESC, line_no DESC) AS rn
+  FROM ({_DIM_TOKENS_SQL.format(where="starts_with(path, 'users/')")})
+  WHERE len(f) >= 2 AND {_WHOLE.format(x='f[1]')} IS NOT NULL)
+WHERE rn = 1
+"""
+
+PARSE_OCCUPATION_LINES_SQL = f"""
+SELECT occupation_id, occupation FROM (
+  SELECT {_WHOLE.format(x='f[1]')} AS occupation_id, f[2] AS occupation,
+         row_number() OVER (PARTITION BY {_WHOLE.format(x='f[1]')} ORDER BY path DESC, line_no DESC) AS rn
+  FROM ({_DIM_TOKENS_SQL.format(where="path = 'occupation.txt'")})
+  WHERE len(f) >= 2 AND {_WHOLE.format(x='f[1]')} IS NOT NULL)
+WHERE rn = 1
+"""
+
+RATING_INGEST_AUDIT_SQL = f"""
+WITH o AS ({_OUTCOMES_SQL}),
+m AS ({PARSE_MOVIE_LINES_SQL}),
+u AS ({PARSE_USER_LINES_SQL}),
+ok AS (
+  SELECT o.*, len(m.genres) AS n_genres, u.user_id AS known_user, u.gender, u.age
+  FROM o LEFT JOIN m ON m.movie_id = o.movie_id LEFT JOIN u ON u.user_id = o.user_id
+  WHERE o.outcome = 'ok'),
+counts AS (
+  SELECT 1 AS k, 'ignored' AS outcome, (SELECT count(*) FROM o WHERE outcome = 'ignored') AS n
+  UNION ALL SELECT 2, 'too_few_fields', (SELECT count(*) FROM o WHERE outcome = 'too_few_fields')
+  UNION ALL SELECT 3, 'bad_number', (SELECT count(*) FROM o WHERE outcome = 'bad_number')
+  UNION ALL SELECT 4, 'ok', (SELECT count(*) FROM ok)
+  UNION ALL SELECT 5, 'no_genre', (SELECT count(*) FROM ok WHERE coalesce(n_genres, 0) = 0)
+  UNION ALL SELECT 6, 'no_gender', (SELECT count(*) FROM ok WHERE known_user IS NULL OR gender IS NULL)
+  UNION ALL SELECT 7, 'no_age', (SELECT count(*) FROM ok WHERE known_user IS NULL OR age IS NULL))
+SELECT outcome, n FROM counts ORDER BY k
+"""
