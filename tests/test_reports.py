@@ -77,3 +77,80 @@ def test_movie_report_matches_python(spark, root):
                       f"{one(bs / bn)} among movies with at least 5 ratings.")
     got = {r.movie_id: r.line for r in reports.movie_rating_report(lines).collect()}
     assert got == expected
+
+
+def _half_up(x, places):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    return str(Decimal(repr(x)).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP))
+
+
+def _parsed(spark, root):
+    from tessera.plans import ingest
+    from tessera.sources import read_table
+
+    lines = read_table(spark, root, "text_lines")
+    return (
+        lines,
+        ingest.parse_rating_lines(lines).collect(),
+        {r.movie_id: r for r in ingest.parse_movie_lines(lines).collect()},
+        {r.user_id: r for r in ingest.parse_user_lines(lines).collect()},
+        {r.occupation_id: r.occupation for r in ingest.parse_occupation_lines(lines).collect()},
+    )
+
+
+def _means(pairs):
+    acc = {}
+    for key, value in pairs:
+        s, n = acc.get(key, (0.0, 0))
+        acc[key] = (s + value, n + 1)
+    return {k: (s / n, n) for k, (s, n) in acc.items()}
+
+
+def test_other_reports_match_python(spark, root):
+    import datetime as dt
+
+    lines, parsed, movies, users, occupations = _parsed(spark, root)
+    title = lambda m: movies[m].title if m in movies else f"MovieID {m}"
+
+    genre = _means((g, r.rating) for r in parsed if r.movie_id in movies for g in movies[r.movie_id].genres)
+    want = {g: f"{g:<12} Avg: {_half_up(a, 2)}, Count: {n}" for g, (a, n) in genre.items()}
+    assert {r.genre: r.line for r in reports.genre_rating_report(lines).collect()} == want
+
+    by_gender = _means(((r.movie_id, users[r.user_id].gender), r.rating) for r in parsed
+                       if r.user_id in users and users[r.user_id].gender)
+    want = {}
+    for m in {m for m, _ in by_gender}:
+        part = lambda g: _half_up(by_gender[(m, g)][0], 2) if (m, g) in by_gender else "0.00"
+        want[m] = f"{title(m)}\tMale: {part('M')}, Female: {part('F')}"
+    assert {r.movie_id: r.line for r in reports.gender_rating_report(lines).collect()} == want
+
+    def group(age):
+        return "0-18" if age < 18 else "18-35" if age < 35 else "35-50" if age < 50 else "50+"
+
+    by_age = _means(((r.movie_id, group(users[r.user_id].age)), r.rating) for r in parsed
+                    if r.user_id in users and users[r.user_id].age is not None)
+    want = {}
+    for m in {m for m, _ in by_age}:
+        parts = [f"{g}: {_half_up(by_age[(m, g)][0], 2) if (m, g) in by_age else 'NA'}" for g in ("0-18", "18-35", "35-50", "50+")]
+        want[m] = f"{title(m)}\t" + "  ".join(parts)
+    assert {r.movie_id: r.line for r in reports.age_group_rating_report(lines).collect()} == want
+
+    by_occ = _means((users[r.user_id].occupation_id, r.rating) for r in parsed
+                    if r.user_id in users and users[r.user_id].occupation_id in occupations)
+    want = {o: f"{occupations[o]} - AverageRating: {_half_up(a, 2)} (TotalRatings: {n})" for o, (a, n) in by_occ.items()}
+    assert {r.occupation_id: r.line for r in reports.occupation_rating_report(lines).collect()} == want
+
+    by_year = _means((dt.datetime.fromtimestamp(r.ts, dt.timezone.utc).year, r.rating) for r in parsed if r.ts is not None)
+    want = {y: f"{y} - TotalRatings: {n}, AverageRating: {_half_up(a, 2)}" for y, (a, n) in by_year.items()}
+    assert {r.year: r.line for r in reports.yearly_rating_report(lines).collect()} == want
+
+
+def test_rating_report_lines_cover_every_result(spark, root):
+    from tessera.sources import read_table
+
+    tables = [read_table(spark, root, n) for n in ("ratings", "movies", "users", "occupations")]
+    out = reports.rating_report_lines(*tables)
+    kinds = {r.report: r.n for r in out.groupBy("report").count().withColumnRenamed("count", "n").collect()}
+    assert set(kinds) == {"movie", "best_movie", "genre", "gender", "age_group", "occupation", "yearly"}
+    assert kinds["best_movie"] == 1
