@@ -2,7 +2,6 @@
 
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.order_stats import approx_cuts, exact_cuts, number_rows
