@@ -105,21 +105,31 @@ def yearly_lines(stats: DataFrame) -> DataFrame:
 
 
 def rating_report_lines(ratings_df: DataFrame, movies: DataFrame, users: DataFrame, occupations: DataFrame,
-                        style: str = "plain") -> DataFrame:
-    """Every ratings result rendered in one style: ``report, key, line``."""
-    parts = [
-        ("movie", movie_lines(ratings.movie_rating_stats(ratings_df, movies), style), "movie_id"),
-        ("best_movie", best_movie_line(ratings.top_rated_movie(ratings_df, movies), style), "movie_id"),
-        ("genre", genre_lines(ratings.genre_rating_stats(ratings_df, movies), style), "genre"),
-        ("gender", gender_lines(ratings.movie_rating_by_gender(ratings_df, users, movies), style), "movie_id"),
-        ("age_group", age_group_lines(ratings.movie_rating_by_age_group(ratings_df, users, movies), style), "movie_id"),
-        ("occupation", occupation_lines(ratings.occupation_rating_stats(ratings_df, users, occupations)), "occupation_id"),
-        ("yearly", yearly_lines(ratings.yearly_rating_stats(ratings_df)), "year"),
-    ]
+                        styles: tuple[str, ...] = ("tabbed", "plain")) -> DataFrame:
+    """Every ratings result rendered in each style: ``report, style, key, line``.
+
+    Occupation and yearly reports have one form, used for both styles."""
+    results = {
+        "movie": (ratings.movie_rating_stats(ratings_df, movies), "movie_id"),
+        "best_movie": (ratings.top_rated_movie(ratings_df, movies), "movie_id"),
+        "genre": (ratings.genre_rating_stats(ratings_df, movies), "genre"),
+        "gender": (ratings.movie_rating_by_gender(ratings_df, users, movies), "movie_id"),
+        "age_group": (ratings.movie_rating_by_age_group(ratings_df, users, movies), "movie_id"),
+        "occupation": (ratings.occupation_rating_stats(ratings_df, users, occupations), "occupation_id"),
+        "yearly": (ratings.yearly_rating_stats(ratings_df), "year"),
+    }
+    renderers = {
+        "movie": movie_lines, "best_movie": best_movie_line, "genre": genre_lines, "gender": gender_lines,
+        "age_group": age_group_lines, "occupation": lambda df, style: occupation_lines(df),
+        "yearly": lambda df, style: yearly_lines(df),
+    }
     out = None
-    for name, df, key in parts:
-        df = df.select(F.lit(name).alias("report"), _s(key).alias("key"), "line")
-        out = df if out is None else out.unionByName(df)
+    for style in styles:
+        for name, (df, key) in results.items():
+            rendered = renderers[name](df, style).select(
+                F.lit(name).alias("report"), F.lit(style).alias("style"), _s(key).alias("key"), "line"
+            )
+            out = rendered if out is None else out.unionByName(rendered)
     return out
 
 

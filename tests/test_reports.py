@@ -151,6 +151,8 @@ def test_rating_report_lines_cover_every_result(spark, root):
 
     tables = [read_table(spark, root, n) for n in ("ratings", "movies", "users", "occupations")]
     out = reports.rating_report_lines(*tables)
-    kinds = {r.report: r.n for r in out.groupBy("report").count().withColumnRenamed("count", "n").collect()}
-    assert set(kinds) == {"movie", "best_movie", "genre", "gender", "age_group", "occupation", "yearly"}
-    assert kinds["best_movie"] == 1
+    kinds = {(r.report, r.style): r.n for r in out.groupBy("report", "style").count().withColumnRenamed("count", "n").collect()}
+    names = {"movie", "best_movie", "genre", "gender", "age_group", "occupation", "yearly"}
+    assert set(kinds) == {(n, s) for n in names for s in ("tabbed", "plain")}
+    assert kinds[("best_movie", "plain")] == 1
+    assert kinds[("movie", "tabbed")] == kinds[("movie", "plain")]
