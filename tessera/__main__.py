@@ -3,7 +3,7 @@
     python -m tessera <job> <table_root> <output_folder> [--master local[8]]
 
 Reads the tables ``<table_root>/<name>.parquet``, runs the job and writes its
-result as Parquet to ``<output_folder>``.  ``spark.checkpoint.dir`` must name
+result as Parquet to ``<output_folder>``, which must not exist yet.  ``spark.checkpoint.dir`` must name
 shared storage (pass ``--conf`` through ``spark-submit``, or ``--checkpoint``).
 """
 
@@ -33,7 +33,7 @@ def main() -> None:
     args = parser.parse_args()
     conf = {"spark.checkpoint.dir": args.checkpoint} if args.checkpoint else {}
     spark = build_session(args.master, **conf)
-    getattr(jobs, args.job)(spark, args.table_root).write.mode("overwrite").parquet(args.output)
+    getattr(jobs, args.job)(spark, args.table_root).write.parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -196,8 +196,8 @@ def write_report_job(report: DataFrame, lines: DataFrame, key: str, out_dir: str
     i.e. the summary after the per-key lines), plus the left-out counts.
     Returns the written report."""
     spark = report.sparkSession
-    report.write.mode("overwrite").parquet(f"{out_dir}/report")
+    report.write.parquet(f"{out_dir}/report")
     written = spark.read.parquet(f"{out_dir}/report")
-    written.orderBy(F.asc_nulls_last(key)).select("line").write.mode("overwrite").text(f"{out_dir}/report_text")
-    left_out_counts(lines).write.mode("overwrite").parquet(f"{out_dir}/left_out")
+    written.orderBy(F.asc_nulls_last(key)).select("line").write.text(f"{out_dir}/report_text")
+    left_out_counts(lines).write.parquet(f"{out_dir}/left_out")
     return written

@@ -76,14 +76,12 @@ def load_shop_tables(customers: DataFrame, products: DataFrame, purchases: DataF
                      reviews: DataFrame, out_dir: str) -> DataFrame:
     """Write the typed tables (reviews with an integer score, bad scores
     quarantined) and the audit under ``out_dir``; returns the written audit."""
-    customers.write.mode("overwrite").parquet(f"{out_dir}/customers")
-    products.write.mode("overwrite").parquet(f"{out_dir}/products")
-    purchases.write.mode("overwrite").parquet(f"{out_dir}/purchases")
-    lines.write.mode("overwrite").parquet(f"{out_dir}/order_lines")
+    customers.write.parquet(f"{out_dir}/customers")
+    products.write.parquet(f"{out_dir}/products")
+    purchases.write.parquet(f"{out_dir}/purchases")
+    lines.write.parquet(f"{out_dir}/order_lines")
     scored = reviews.withColumn("score_int", valid_score(F.col("score")))
-    scored.where(F.col("score_int").isNotNull()).drop("score").withColumnRenamed("score_int", "score").write.mode(
-        "overwrite"
-    ).parquet(f"{out_dir}/reviews")
-    scored.where(F.col("score_int").isNull()).drop("score_int").write.mode("overwrite").parquet(f"{out_dir}/reviews_quarantine")
-    shop_load_audit(customers, products, purchases, lines, reviews).write.mode("overwrite").parquet(f"{out_dir}/audit")
+    scored.where(F.col("score_int").isNotNull()).drop("score").withColumnRenamed("score_int", "score").write.parquet(f"{out_dir}/reviews")
+    scored.where(F.col("score_int").isNull()).drop("score_int").write.parquet(f"{out_dir}/reviews_quarantine")
+    shop_load_audit(customers, products, purchases, lines, reviews).write.parquet(f"{out_dir}/audit")
     return customers.sparkSession.read.parquet(f"{out_dir}/audit")

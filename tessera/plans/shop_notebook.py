@@ -37,15 +37,15 @@ def shop_analysis_notebook(customers: DataFrame, products: DataFrame, purchases:
         (10, "seller_ranking", shop.seller_ranking(lines)),
     ]
     for _, name, df in answers:
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-    segments.customer_metrics(purchases, lines).write.mode("overwrite").parquet(f"{out_dir}/customer_metrics")
+        df.write.parquet(f"{out_dir}/{name}")
+    segments.customer_metrics(purchases, lines).write.parquet(f"{out_dir}/customer_metrics")
     metrics = spark.read.parquet(f"{out_dir}/customer_metrics")
     seg = segments.segment_customers(metrics, segments._cuts(metrics, exact=False, accuracy=1000))
-    seg.write.mode("overwrite").parquet(f"{out_dir}/customer_segments")
+    seg.write.parquet(f"{out_dir}/customer_segments")
     seg_counts = spark.read.parquet(f"{out_dir}/customer_segments").groupBy("customer_group").agg(
         F.count("*").alias("n_customers")
     )
-    seg_counts.write.mode("overwrite").parquet(f"{out_dir}/customer_segment_counts")
+    seg_counts.write.parquet(f"{out_dir}/customer_segment_counts")
     answers += [(9, "customer_metrics", None), (9, "customer_segments", None), (9, "customer_segment_counts", None)]
     summary = None
     for q, name, _ in answers:

@@ -23,15 +23,16 @@ def parquet_stream(
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch to its own partition folder, replacing a previous
-    attempt of the same batch."""
+    """Write one micro-batch to its own partition folder.  Overwrite replaces only
+    a previous attempt of the same batch (written by this job), which is what
+    makes a replayed batch leave no duplicates."""
     df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
 
 def ensure_table(spark: SparkSession, table: str, schema: str) -> None:
     """Create the table folder (an empty partition) so readers work before the
     first micro-batch."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{table}/batch_id=-1")
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{table}/batch_id=-1")
 
 
 def read_batches(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:

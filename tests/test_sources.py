@@ -12,6 +12,7 @@ def test_text_lines_are_numbered_across_splits(spark, scratch):
     import os
 
     os.makedirs(f"{scratch}/ratings")
+    # Made-up rating files with CRs and blank lines, read in small splits.
     expected = []
     for f in range(2):
         path = f"{scratch}/ratings/r{f}.txt"
@@ -29,6 +30,7 @@ def test_text_lines_are_numbered_across_splits(spark, scratch):
 
 def test_shop_export_selects_by_header(spark, scratch):
     path = f"{scratch}/Order_Items.csv"
+    # Made-up export with an extra column, an empty freight and a non-numeric price.
     with open(path, "w") as fh:
         fh.write("Extra;Order_ID;Price;Freight_Value;Seller_ID;Product_ID;Shipping_Limit_Date\n")
         fh.write("x;o1;10.50;;s1;p1;2024-01-01 10:00:00\n")
