@@ -204,7 +204,7 @@ def rating_ingest_audit(lines: DataFrame) -> DataFrame:
     return long.select("r.outcome", "r.n")
 
 
-# Reference SQL (DuckDB) over the text_lines view ----------------------------------
+# Checking SQL (DuckDB) over the text_lines view ----------------------------------
 
 _TOKENS_SQL = r"""
 SELECT path, line_no, value, cleaned,

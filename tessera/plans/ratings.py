@@ -283,7 +283,7 @@ def ratings_without_dimension(ratings: DataFrame, movies: DataFrame, users: Data
     return out.select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["n_rows", "n_unknown_movie", "n_null_user", "n_unknown_user"]])
 
 
-# Reference SQL (DuckDB) for checking the analyses above --------------------------
+# Checking SQL (DuckDB) for checking the analyses above --------------------------
 # Views: ratings, movies, users, occupations, as the tables.
 
 _GENRE_PIECES_SQL = r"""list_filter(

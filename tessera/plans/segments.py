@@ -130,7 +130,7 @@ def customer_segments_by_country(purchases: DataFrame, lines: DataFrame, custome
     return per_group.groupBy("country", "customer_group").agg(F.count("*").alias("n_customers"))
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------------
+# Checking SQL (DuckDB) ------------------------------------------------------------
 # Half-up rounding is done in integers: round(a / b) = (2a + b) // (2b) for a >= 0.
 
 CUSTOMER_METRICS_SQL = """

@@ -308,7 +308,7 @@ def orders_without_items(purchases: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for checking the analyses above --------------------------
+# Checking SQL (DuckDB) for checking the analyses above --------------------------
 # Views: customers, products, purchases, order_lines, reviews, as the tables.
 
 SCORE_VALUE_SQL = r"""CASE WHEN regexp_full_match(regexp_replace(score, '^\s+|\s+$', '', 'g'),

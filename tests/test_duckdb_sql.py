@@ -1,4 +1,4 @@
-"""Each query with reference SQL is compared with DuckDB on the same tables."""
+"""Each query with checking SQL is compared with DuckDB on the same tables."""
 
 import re
 
@@ -22,13 +22,13 @@ def _pairs():
 PAIRS = _pairs()
 
 
-def test_reference_sql_found():
+def test_checking_sql_found():
     assert len(PAIRS) >= 40
 
 
 @pytest.mark.parametrize("name,sql", PAIRS, ids=[p[0] for p in PAIRS])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, folder, name, sql):
+def test_matches_checking_sql(spark, data_dir, folder, name, sql):
     root = f"{data_dir}/{folder}"
     df = getattr(jobs, name)(spark, root)
     cols, expected = duckdb_rows(root, sql)
