@@ -20,6 +20,7 @@ _BASE64 = r"^[A-Za-z0-9+/]*={0,2}$"
 # 255 and exactly one white-space byte.
 _PPM_HEADER = r"^(P6\s+([0-9]+)\s+([0-9]+)\s+255\s)"
 _HEADER_PROBE_BYTES = 256
+_HEADER_PROBE_CHARS = 344  # base64 characters covering the first 258 bytes
 
 
 def with_json_object(df: DataFrame, value: str, out: str) -> DataFrame:
@@ -55,25 +56,37 @@ def is_base64(s: Column) -> Column:
     return s.rlike(_BASE64) & (F.length(s) % 4 == 0)
 
 
-def with_ppm_shape(df: DataFrame, content: str, out: str) -> DataFrame:
-    """Add ``out``: struct(width, height) when ``content`` is a binary PPM whose
-    pixel bytes are exactly 3 x width x height, else NULL.  Only the first
-    bytes are decoded to text; each step is its own column so the generated
-    code stays small."""
-    head = F.decode(F.substring(F.col(content), 1, _HEADER_PROBE_BYTES), "ISO-8859-1")
-    staged = df.withColumn("_ppm_head", F.regexp_extract(head, _PPM_HEADER, 1))
+def base64_head(data: Column) -> Column:
+    """The first decoded bytes of a valid base64 string (enough for a PPM header),
+    without decoding the rest."""
+    return F.unbase64(F.substring(data, 1, _HEADER_PROBE_CHARS))
+
+
+def base64_length(data: Column) -> Column:
+    """Decoded byte count of a valid base64 string, from its length and padding."""
+    padding = F.length(data) - F.length(F.rtrim(data, F.lit("=")))
+    return (F.length(data) / 4 * 3 - padding).cast("bigint")
+
+
+def with_ppm_shape(df: DataFrame, head: Column, total_length: Column, out: str) -> DataFrame:
+    """Add ``out``: struct(width, height) when the bytes are a binary PPM whose
+    pixel bytes are exactly 3 x width x height, else NULL.  ``head`` holds the
+    first bytes (enough for the header) and ``total_length`` the byte count, so
+    large images are never decoded whole; each step is its own column so the
+    generated code stays small."""
+    text = F.decode(F.substring(head, 1, _HEADER_PROBE_BYTES), "ISO-8859-1")
+    staged = df.withColumn("_ppm_head", F.regexp_extract(text, _PPM_HEADER, 1)).withColumn("_ppm_len", total_length)
     staged = staged.withColumn("_ppm_size", F.split(F.col("_ppm_head"), r"\s+"))
     staged = staged.withColumn("_ppm_w", F.get(F.col("_ppm_size"), 1).try_cast("int")).withColumn(
         "_ppm_h", F.get(F.col("_ppm_size"), 2).try_cast("int")
     )
     expected = F.length("_ppm_head").cast("bigint") + F.lit(3) * F.col("_ppm_w").cast("bigint") * F.col("_ppm_h").cast("bigint")
     valid = (
-        (F.col("_ppm_head") != "") & (F.col("_ppm_w") > 0) & (F.col("_ppm_h") > 0)
-        & (F.octet_length(F.col(content)).cast("bigint") == expected)
+        (F.col("_ppm_head") != "") & (F.col("_ppm_w") > 0) & (F.col("_ppm_h") > 0) & (F.col("_ppm_len") == expected)
     )
     shape = F.struct(F.col("_ppm_w").alias("width"), F.col("_ppm_h").alias("height"))
-    staged = staged.withColumn(out, F.when(F.col(content).isNotNull() & F.coalesce(valid, F.lit(False)), shape))
-    return staged.drop("_ppm_head", "_ppm_size", "_ppm_w", "_ppm_h")
+    staged = staged.withColumn(out, F.when(F.col("_ppm_len").isNotNull() & F.coalesce(valid, F.lit(False)), shape))
+    return staged.drop("_ppm_head", "_ppm_len", "_ppm_size", "_ppm_w", "_ppm_h")
 
 
 def base_name(path: Column) -> Column:
