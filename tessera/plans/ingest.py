@@ -16,7 +16,7 @@ Every rating line gets exactly one outcome:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.cohorts import normalise_gender
@@ -39,7 +39,7 @@ OUTCOMES = ["ignored", "too_few_fields", "bad_number", "ok"]
 REJECT_REASONS = ["too_few_fields", "bad_number"]
 
 
-def _tokenised(lines: DataFrame, keep: F.Column) -> DataFrame:
+def _tokenised(lines: DataFrame, keep: Column) -> DataFrame:
     return (
         lines.where(keep)
         .withColumn("cleaned", clean_line("value"))
