@@ -14,26 +14,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_text_lines(spark: SparkSession, paths: str | Sequence[str], base: str | None = None) -> DataFrame:
-    """Read text files into ``path string, line_no bigint, value string``.
-
-    ``value`` is the line without its LF; a CR before it is kept, as in the
-    files.  ``path`` is made relative to the folder ``base`` when given, so a
-    folder tree ``ratings/…, movies/…`` keeps those prefixes.
-    """
-    if isinstance(paths, str):
-        paths = [paths]
-    raw = (
-        spark.read.option("lineSep", "\n")
-        .option("recursiveFileLookup", "true")
-        .text(list(paths))
+def raw_text(reader, paths) -> DataFrame:
+    """Lines with the file, split start and a row id (batch or streaming reader)."""
+    return (
+        reader.option("lineSep", "\n")
+        .format("text")
+        .load(paths)
         .select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("rid"),
             "value",
         )
     )
+
+
+def number_lines(raw: DataFrame, base: str | None = None) -> DataFrame:
+    """``path, line_no, value`` from rows of ``file, block, value``.
+
+    Each split is numbered locally with a row id, split sizes are summed per
+    file (one row per split, broadcast), and each line adds its split's offset."""
+    raw = raw.withColumn("rid", F.monotonically_increasing_id())
     splits = raw.groupBy("file", "block").agg(F.min("rid").alias("first_rid"), F.count("*").alias("n"))
     by_file = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(by_file), F.lit(0)))
@@ -49,3 +49,26 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str], base: str |
     else:
         path = F.col("file")
     return lines.select(path.alias("path"), "line_no", "value")
+
+
+def read_text_lines(spark: SparkSession, paths: str | Sequence[str], base: str | None = None) -> DataFrame:
+    """Read text files into ``path string, line_no bigint, value string``.
+
+    ``value`` is the line without its LF; a CR before it is kept, as in the
+    files.  ``path`` is made relative to the folder ``base`` when given, so a
+    folder tree ``ratings/…, movies/…`` keeps those prefixes."""
+    if isinstance(paths, str):
+        paths = [paths]
+    reader = spark.read.option("recursiveFileLookup", "true")
+    return number_lines(raw_text(reader, list(paths)), base)
+
+
+def text_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of ``file, block, value`` rows for text files arriving in ``folder``.
+
+    Each micro-batch holds whole files, so :func:`number_lines` applied to a
+    micro-batch gives exact line numbers."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return raw_text(reader, folder)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tessera.plans.ingest import RATING_PREFIX, REJECT_REASONS, rating_line_outcomes
 from tessera.plans.ratings import attach_titles, usable
 from tessera.sources.tables import TABLE_SCHEMAS
+from tessera.sources.text import number_lines, text_file_stream
 from tessera.streaming.common import ensure_table, parquet_stream, read_batches, run_stream, write_batch
 
 TYPED_SCHEMA = "path string, line_no bigint, user_id bigint, movie_id bigint, rating double, ts bigint"
@@ -53,6 +54,40 @@ def rating_lines_stream_ingest(
     return read_batches(spark, typed_table, TYPED_SCHEMA).drop("batch_id")
 
 
+def rating_files_stream_ingest(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str,
+    base: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> DataFrame:
+    """As :func:`rating_lines_stream_ingest`, but for raw rating text files
+    arriving in ``folder``; paths are made relative to ``base`` (so they start
+    with ``ratings/``) and lines are numbered within each file."""
+    typed_table, quarantine = f"{out_dir}/ratings", f"{out_dir}/quarantine"
+    ensure_table(spark, typed_table, TYPED_SCHEMA)
+    ensure_table(spark, quarantine, QUARANTINE_SCHEMA)
+    raw = text_file_stream(spark, folder, max_files_per_trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        outcomes = rating_line_outcomes(number_lines(batch, base)).persist(StorageLevel.MEMORY_AND_DISK)
+        write_batch(
+            outcomes.where(F.col("outcome") == "ok").select("path", "line_no", "user_id", "movie_id", "rating", "ts"),
+            typed_table, batch_id,
+        )
+        write_batch(
+            outcomes.where(F.col("outcome").isin(*REJECT_REASONS)).select("path", "line_no", "value", F.col("outcome").alias("reason")),
+            quarantine, batch_id,
+        )
+        outcomes.unpersist()
+
+    query = run_stream(raw, handle, f"{out_dir}/checkpoint", available_now=available_now)
+    if available_now:
+        query.awaitTermination()
+    return read_batches(spark, typed_table, TYPED_SCHEMA).drop("batch_id")
+
+
 def latest_movie_totals(spark: SparkSession, table: str) -> DataFrame:
     """The newest running totals per movie from the per-batch updates."""
     updates = read_batches(spark, table, MOVIE_TOTALS_SCHEMA)

@@ -97,3 +97,32 @@ def test_frame_streams_equal_batch(spark, root, scratch):
     for name in listed(f"{out}/images"):
         with open(f"{out}/images/{name}", "rb") as a, open(f"{scratch}/batch/images/{name}", "rb") as b:
             assert a.read() == b.read()
+
+
+def test_rating_text_files_stream_like_the_batch_reader(spark, scratch):
+    from tessera.sources import read_text_lines
+
+    base, out = f"{scratch}/files", f"{scratch}/out"
+    folder = f"{base}/ratings"
+    os.makedirs(folder)
+    # Made-up rating files, written elsewhere and moved in so each appears whole.
+    contents = []
+    for f in range(3):
+        text = "\n".join(["user::movie::rating::ts"] + [f"{i}::{f}::{(i % 10) / 2}::{i}\r" for i in range(1, 400)] + ["7::x::1"])
+        contents.append((f"{scratch}/.r{f}.txt", f"{folder}/r{f}.txt", text))
+    for tmp, final, text in contents[:2]:
+        with open(tmp, "w", newline="") as fh:
+            fh.write(text)
+        os.rename(tmp, final)
+    rating_streams.rating_files_stream_ingest(spark, folder, out, base, max_files_per_trigger=1)
+    tmp, final, text = contents[2]
+    with open(tmp, "w", newline="") as fh:
+        fh.write(text)
+    os.rename(tmp, final)
+    typed = rating_streams.rating_files_stream_ingest(spark, folder, out, base, max_files_per_trigger=1)
+    lines = read_text_lines(spark, folder, base=base)
+    cols = ["path", "line_no", "user_id", "movie_id", "rating", "ts"]
+    assert rows(typed, *cols) == rows(ingest.parse_rating_lines(lines), *cols)
+    assert typed.count() == 3 * 399
+    quarantine = spark.read.parquet(f"{out}/quarantine").drop("batch_id")
+    assert rows(quarantine, "path", "line_no", "reason") == [(f"ratings/r{f}.txt", 401, "bad_number") for f in range(3)]
