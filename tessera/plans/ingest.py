@@ -107,6 +107,20 @@ def strict_rating_parse(lines: DataFrame, prefix: str = RATING_PREFIX) -> DataFr
     return o.where(guard).select("path", "line_no", "user_id", "movie_id", "rating", "ts")
 
 
+def write_strict_ratings(lines: DataFrame, folder: str, prefix: str = RATING_PREFIX) -> DataFrame:
+    """Write the strictly parsed ratings to a new ``folder`` and return them.
+
+    The lines are checked first (at most one offending row reaches the
+    driver), so a rejected line fails the job before anything is written."""
+    o = rating_line_outcomes(lines, prefix)
+    bad = o.where(F.col("outcome").isin(*REJECT_REASONS)).select("path", "line_no", "outcome").limit(1).collect()
+    if bad:
+        path, line_no, outcome = bad[0]
+        raise ValueError(f"rejected rating line: {path}:{line_no} ({outcome})")
+    strict_rating_parse(lines, prefix).write.parquet(folder)
+    return lines.sparkSession.read.parquet(folder)
+
+
 def rating_file_audit(lines: DataFrame, prefix: str = RATING_PREFIX) -> DataFrame:
     """Per rating file: all lines, ignored, too few fields, bad number and accepted."""
     o = rating_line_outcomes(lines, prefix)

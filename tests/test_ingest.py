@@ -114,3 +114,14 @@ def test_parsed_lines_feed_the_analyses(lines):
     stats = {row.movie_id: row for row in ratings.movie_rating_stats(r, m).collect()}
     assert stats[10].avg_rating == 3.75 and stats[10].n_ratings == 2
     assert stats[13].title == "MovieID 13"
+
+
+def test_strict_write_leaves_nothing_on_failure(lines, scratch):
+    import os
+
+    target = f"{scratch}/strict"
+    with pytest.raises(ValueError, match=r"rejected rating line: ratings/a\.txt:\d+"):
+        ingest.write_strict_ratings(lines, target)
+    assert not os.path.exists(target)
+    clean = lines.where("path = 'ratings/a.txt' and line_no in (1, 2, 3)")
+    assert ingest.write_strict_ratings(clean, f"{scratch}/clean").count() == 2
