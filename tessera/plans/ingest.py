@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.cohorts import normalise_gender
 from tessera.functions.genres import genre_pieces
+from tessera.operators.selection import rows_where
 from tessera.functions.parsing import (
     clean_line,
     field,
@@ -47,6 +48,9 @@ def _tokenised(lines: DataFrame, keep: Column) -> DataFrame:
     )
 
 
+ACCEPTED_COLUMNS = ["path", "line_no", "user_id", "movie_id", "rating", "ts"]
+
+
 def rating_line_outcomes(lines: DataFrame, prefix: str = RATING_PREFIX) -> DataFrame:
     """Every rating line with its outcome and, for accepted lines, typed fields.
 
@@ -76,20 +80,13 @@ def rating_line_outcomes(lines: DataFrame, prefix: str = RATING_PREFIX) -> DataF
 
 def parse_rating_lines(lines: DataFrame, prefix: str = RATING_PREFIX) -> DataFrame:
     """Accepted rating lines as typed ratings: path, line_no, user_id, movie_id, rating, ts."""
-    return (
-        rating_line_outcomes(lines, prefix)
-        .where(F.col("outcome") == "ok")
-        .select("path", "line_no", "user_id", "movie_id", "rating", "ts")
-    )
+    return rows_where(rating_line_outcomes(lines, prefix), F.col("outcome") == "ok", ACCEPTED_COLUMNS)
 
 
 def rejected_rating_lines(lines: DataFrame, prefix: str = RATING_PREFIX) -> DataFrame:
     """Quarantine: rejected rating lines with the raw value and the reason."""
-    return (
-        rating_line_outcomes(lines, prefix)
-        .where(F.col("outcome").isin(*REJECT_REASONS))
-        .select("path", "line_no", "value", F.col("outcome").alias("reason"))
-    )
+    o = rating_line_outcomes(lines, prefix).withColumnRenamed("outcome", "reason")
+    return rows_where(o, F.col("reason").isin(*REJECT_REASONS), ["path", "line_no", "value", "reason"])
 
 
 def strict_rating_parse(lines: DataFrame, prefix: str = RATING_PREFIX) -> DataFrame:
@@ -104,7 +101,7 @@ def strict_rating_parse(lines: DataFrame, prefix: str = RATING_PREFIX) -> DataFr
         F.lit(" ("), F.col("outcome"), F.lit(")"),
     )
     guard = F.when(rejected, F.raise_error(message).cast("boolean")).otherwise(F.col("outcome") == "ok")
-    return o.where(guard).select("path", "line_no", "user_id", "movie_id", "rating", "ts")
+    return rows_where(o, guard, ACCEPTED_COLUMNS)
 
 
 def write_strict_ratings(lines: DataFrame, folder: str, prefix: str = RATING_PREFIX) -> DataFrame:
@@ -113,7 +110,7 @@ def write_strict_ratings(lines: DataFrame, folder: str, prefix: str = RATING_PRE
     The lines are checked first (at most one offending row reaches the
     driver), so a rejected line fails the job before anything is written."""
     o = rating_line_outcomes(lines, prefix)
-    bad = o.where(F.col("outcome").isin(*REJECT_REASONS)).select("path", "line_no", "outcome").limit(1).collect()
+    bad = rows_where(o, F.col("outcome").isin(*REJECT_REASONS), ["path", "line_no", "outcome"]).limit(1).collect()
     if bad:
         path, line_no, outcome = bad[0]
         raise ValueError(f"rejected rating line: {path}:{line_no} ({outcome})")
@@ -144,43 +141,43 @@ def _last_line_wins(df: DataFrame, key: str, values: list[str]) -> DataFrame:
 
 def parse_movie_lines(lines: DataFrame, prefix: str = MOVIE_PREFIX) -> DataFrame:
     """movie_id, title, genres_raw, genres (cleaned list); the last line per id wins."""
-    t = _tokenised(lines, F.col("path").startswith(prefix)).where(F.col("cleaned") != "")
+    t = _tokenised(lines, F.col("path").startswith(prefix))
     fields = F.col("fields")
-    kept = (
+    candidates = (
         t.withColumn("movie_id", whole_number(field(fields, 1)))
-        .where((F.size(fields) >= 3) & F.col("movie_id").isNotNull())
         .withColumn("title", middle_text(F.col("cleaned")))
         .withColumn("genres_raw", F.element_at(fields, -1))
-        .withColumn("genres", genre_pieces(F.col("genres_raw")))
     )
+    ok = (F.col("cleaned") != "") & (F.size(fields) >= 3) & F.col("movie_id").isNotNull()
+    kept = rows_where(candidates, ok, ["path", "line_no", "movie_id", "title", "genres_raw"])
+    kept = kept.withColumn("genres", genre_pieces(F.col("genres_raw")))
     return _last_line_wins(kept, "movie_id", ["title", "genres_raw", "genres"])
 
 
 def parse_user_lines(lines: DataFrame, prefix: str = USER_PREFIX) -> DataFrame:
     """user_id, gender (M, F or NULL), age, occupation_id, zip; the last line per id wins."""
-    t = _tokenised(lines, F.col("path").startswith(prefix)).where(F.col("cleaned") != "")
+    t = _tokenised(lines, F.col("path").startswith(prefix))
     fields = F.col("fields")
     zip_text = field(fields, 5)
-    kept = (
+    candidates = (
         t.withColumn("user_id", whole_number(field(fields, 1)))
-        .where((F.size(fields) >= 2) & F.col("user_id").isNotNull())
         .withColumn("gender", normalise_gender(field(fields, 2)))
         .withColumn("age", whole_number(field(fields, 3), "int"))
         .withColumn("occupation_id", whole_number(field(fields, 4)))
         .withColumn("zip", F.when(zip_text != "", zip_text))
     )
-    return _last_line_wins(kept, "user_id", ["gender", "age", "occupation_id", "zip"])
+    ok = (F.col("cleaned") != "") & (F.size(fields) >= 2) & F.col("user_id").isNotNull()
+    columns = ["path", "line_no", "user_id", "gender", "age", "occupation_id", "zip"]
+    return _last_line_wins(rows_where(candidates, ok, columns), "user_id", columns[3:])
 
 
 def parse_occupation_lines(lines: DataFrame, path: str = OCCUPATION_FILE) -> DataFrame:
     """occupation_id, occupation; the last line per id wins."""
-    t = _tokenised(lines, F.col("path") == path).where(F.col("cleaned") != "")
+    t = _tokenised(lines, F.col("path") == path)
     fields = F.col("fields")
-    kept = (
-        t.withColumn("occupation_id", whole_number(field(fields, 1)))
-        .where((F.size(fields) >= 2) & F.col("occupation_id").isNotNull())
-        .withColumn("occupation", field(fields, 2))
-    )
+    candidates = t.withColumn("occupation_id", whole_number(field(fields, 1))).withColumn("occupation", field(fields, 2))
+    ok = (F.col("cleaned") != "") & (F.size(fields) >= 2) & F.col("occupation_id").isNotNull()
+    kept = rows_where(candidates, ok, ["path", "line_no", "occupation_id", "occupation"])
     return _last_line_wins(kept, "occupation_id", ["occupation"])
 
 
@@ -191,7 +188,7 @@ def rating_ingest_audit(lines: DataFrame) -> DataFrame:
     Accepted ratings are first counted per movie and per user, so the joins with
     the parsed dimensions see one row per key, never the skewed fact."""
     o = rating_line_outcomes(lines)
-    ok = o.where(F.col("outcome") == "ok")
+    ok = rows_where(o, F.col("outcome") == "ok", ["movie_id", "user_id"])
     outcome_counts = o.agg(*[F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES])
 
     movies = parse_movie_lines(lines).select("movie_id", (F.size("genres") > 0).alias("has_genre"))
