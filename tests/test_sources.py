@@ -62,3 +62,19 @@ def test_local_year_uses_the_given_zone(spark):
     tokyo = [r.y for r in df.select(local_year(F.col("ts"), "Asia/Tokyo").alias("y")).collect()]
     assert ny == [1999, 1999, 2001]
     assert tokyo == [2000, 2000, 2001]
+
+
+def test_half_up_ratio_matches_decimal_arithmetic(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    rng = random.Random(3)
+    rows = []
+    for _ in range(2000):
+        num = Decimal(rng.randint(-10**9, 10**9)).scaleb(-2)
+        den = rng.choice([1, 2, 3, 7, 8, 40, 200, rng.randint(1, 10**6)])
+        rows.append((str(num), den))
+    df = spark.createDataFrame(rows, "a string, b bigint")
+    got = [str(r.r) for r in df.select(half_up_ratio(F.col("a").cast("decimal(20,2)"), F.col("b"), 2).alias("r")).collect()]
+    want = [str((Decimal(a) / Decimal(b)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) for a, b in rows]
+    assert got == want
