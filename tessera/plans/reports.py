@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.cohorts import AGE_GROUPS
 from tessera.functions.numeric import fixed
+from tessera.operators.sinks import write_report
 from tessera.plans import ingest, ratings
 
 BEST_SUFFIX = " among movies with at least {n} ratings."
@@ -198,6 +199,6 @@ def write_report_job(report: DataFrame, lines: DataFrame, key: str, out_dir: str
     spark = report.sparkSession
     report.write.parquet(f"{out_dir}/report")
     written = spark.read.parquet(f"{out_dir}/report")
-    written.orderBy(F.asc_nulls_last(key)).select("line").write.text(f"{out_dir}/report_text")
+    write_report(written, f"{out_dir}/report_text", key)
     left_out_counts(lines).write.parquet(f"{out_dir}/left_out")
     return written
