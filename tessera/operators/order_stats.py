@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 from tessera.session import work_dir
 
 
-def approx_cuts(df: DataFrame, column: str, probs: Sequence[float], accuracy: int = 1000) -> DataFrame:
-    """One row: ``n`` non-NULL values and ``q0, q1, …`` approximate quantiles.
+def approx_cuts(df: DataFrame, columns: Sequence[str], probs: Sequence[float], accuracy: int = 1000) -> DataFrame:
+    """One row: for each column ``c``, ``c_n`` non-NULL values and ``c_q0, c_q1, …``
+    approximate quantiles, all from one aggregate (one pass over ``df``).
 
     ``percentile_approx`` merges fixed-size sketches built on each executor; each
     cut is one of the values and its rank error is at most ``n / accuracy``."""
-    v = F.col(column)
-    agg = df.agg(
-        F.count(v).alias("n"),
-        F.percentile_approx(v, list(probs), accuracy).alias("qs"),
-    )
-    return agg.select("n", *[F.get(F.col("qs"), i).alias(f"q{i}") for i in range(len(probs))])
+    aggs, cols = [], []
+    for c in columns:
+        aggs += [F.count(c).alias(f"{c}_n"), F.percentile_approx(c, list(probs), accuracy).alias(f"{c}_qs")]
+        cols += [F.col(f"{c}_n")] + [F.get(F.col(f"{c}_qs"), i).alias(f"{c}_q{i}") for i in range(len(probs))]
+    return df.agg(*aggs).select(*cols)
 
 
 def number_rows(df: DataFrame, order: Sequence[str], spread: Sequence[str] = ()) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import half_up_ratio
-from tessera.operators.order_stats import exact_cuts, tier
+from tessera.operators.order_stats import approx_cuts, exact_cuts, tier
 from tessera.plans.shop import order_values
 from tessera.session import work_dir
 
@@ -52,14 +52,14 @@ def _cuts(metrics: DataFrame, exact: bool, accuracy: int) -> DataFrame:
     the metrics); exact cuts run one distributed order statistic per metric."""
     prefixes = dict(zip(SEGMENT_METRICS, ("value", "freq")))
     if not exact:
-        aggs = []
-        for metric, prefix in prefixes.items():
-            aggs += [F.count(metric).alias(f"{prefix}_n"), F.percentile_approx(metric, list(CUT_PROBS), accuracy).alias(f"{prefix}_q")]
-        row = metrics.agg(*aggs)
-        cols = []
-        for prefix in prefixes.values():
-            cols += [F.col(f"{prefix}_n"), F.get(F.col(f"{prefix}_q"), 0).alias(f"{prefix}_q33"), F.get(F.col(f"{prefix}_q"), 1).alias(f"{prefix}_q66")]
-        return row.select(*cols)
+        row = approx_cuts(metrics, list(SEGMENT_METRICS), CUT_PROBS, accuracy)
+        return row.select(*[
+            col for metric, prefix in prefixes.items() for col in (
+                F.col(f"{metric}_n").alias(f"{prefix}_n"),
+                F.col(f"{metric}_q0").alias(f"{prefix}_q33"),
+                F.col(f"{metric}_q1").alias(f"{prefix}_q66"),
+            )
+        ])
     parts = []
     for metric, prefix in prefixes.items():
         c = exact_cuts(metrics, metric, CUT_PROBS, tiebreak=["customer_id"])

@@ -27,10 +27,11 @@ def test_number_rows_is_a_permutation(spark):
 
 def test_approx_cuts_within_rank_error(spark):
     df = spark.range(0, 5000).select(((F.col("id") * 37) % 1013).alias("v"))
-    row = approx_cuts(df, "v", [0.33, 0.66]).collect()[0]
+    row = approx_cuts(df, ["v"], [0.33, 0.66]).collect()[0]
     s = sorted(r.v for r in df.collect())
     n = len(s)
-    for q, p in ((row.q0, 0.33), (row.q1, 0.66)):
+    assert row.v_n == n
+    for q, p in ((row.v_q0, 0.33), (row.v_q1, 0.66)):
         target = math.ceil(p * n)
         lo, hi = s.index(q) + 1, n - s[::-1].index(q)
         assert lo - 0.01 * n <= target <= hi + 0.01 * n
