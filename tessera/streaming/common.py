@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -50,14 +51,24 @@ def run_stream(
     output_mode: str = "append",
     available_now: bool = True,
     processing_time: str | None = None,
+    persist_batches: bool = False,
 ) -> StreamingQuery:
     """Start ``foreachBatch(handle_batch)`` with a checkpoint.  Empty micro-batches
-    are skipped.  ``available_now`` processes what is there and stops."""
+    are skipped.  ``available_now`` processes what is there and stops.
+
+    ``persist_batches`` keeps each micro-batch while it is checked and handled,
+    so a stateful aggregation is not run twice; streams of raw rows leave it
+    off, since the emptiness check then reads a single row."""
 
     def guarded(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        handle_batch(batch, batch_id)
+        if persist_batches:
+            batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if not batch.isEmpty():
+                handle_batch(batch, batch_id)
+        finally:
+            if persist_batches:
+                batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(guarded).option("checkpointLocation", checkpoint).outputMode(output_mode)
     if available_now:

@@ -123,7 +123,9 @@ def movie_stats_stream(
         changed = attach_titles(batch, movies).select("movie_id", "title", "rating_sum", "n_ratings")
         write_batch(changed, table, batch_id)
 
-    query = run_stream(totals, handle, f"{out_dir}/checkpoint", output_mode="update", available_now=available_now)
+    query = run_stream(
+        totals, handle, f"{out_dir}/checkpoint", output_mode="update", available_now=available_now, persist_batches=True
+    )
     if available_now:
         query.awaitTermination()
     return latest_movie_totals(spark, table)
