@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.parsing import trim_space
 
 CHECKS = ["ok", "bad_json", "missing_field", "bad_base64", "bad_image"]
 IMAGE_EXTENSIONS = r"(?i)\.(jpg|jpeg|png)$"
@@ -24,11 +23,17 @@ _HEADER_PROBE_CHARS = 344  # base64 characters covering the first 258 bytes
 
 
 def with_json_object(df: DataFrame, value: str, out: str) -> DataFrame:
-    """Add ``out``: the line as a VARIANT when it is one complete JSON object, else NULL."""
-    text = trim_space(F.col(value))
-    shaped = text.startswith("{") & text.endswith("}")
-    staged = df.withColumn(out, F.when(shaped, F.try_parse_json(F.col(value))))
-    return staged.withColumn(out, F.when(F.schema_of_variant(F.col(out)).startswith("OBJECT"), F.col(out)))
+    """Add ``out``: the line as a VARIANT when it is one complete JSON object, else NULL.
+
+    The parser stops after the first complete value, so the line must start
+    with '{' and end with '}' and is parsed inside brackets: trailing text or a
+    second object then makes the array invalid or longer than one element."""
+    shaped = F.col(value).rlike(r"^\s*\{") & F.col(value).rlike(r"\}\s*$")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]")))
+    staged = df.withColumn(out, F.when(shaped, wrapped))
+    first = F.variant_get(F.col(out), "$[0]", "variant")
+    single = F.variant_get(F.col(out), "$[1]", "variant").isNull() & F.schema_of_variant(first).startswith("OBJECT")
+    return staged.withColumn(out, F.when(single, first))
 
 
 def _type_of(v: Column, key: str) -> Column:
