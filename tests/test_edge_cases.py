@@ -1,4 +1,4 @@
-"""Shop analyses on small hand-made tables with the awkward cases."""
+"""Shop and ratings analyses on small hand-made tables with the awkward cases."""
 
 import datetime as dt
 from decimal import Decimal
@@ -109,3 +109,19 @@ def test_age_group_bounds(spark):
         "user_id bigint, gender string, age int, occupation_id bigint, zip string")
     got = [(r.gender, r.age_group) for r in ratings.user_cohorts(users).orderBy("user_id").collect()]
     assert got == [("M", "0-18"), ("F", "18-35"), ("M", "18-35"), (None, "35-50"), (None, "35-50"), (None, "50+"), ("F", None)]
+
+
+def test_best_movie_ties_and_minimum(spark):
+    # Made-up ratings: movie 3 has only 4 ratings, movies 2 and 5 tie on the mean,
+    # movie 9 is not in the movie table, and NaN/inf ratings are ignored.
+    rows = [(u, 3, 5.0, None) for u in range(4)]
+    rows += [(u, 2, 4.0, None) for u in range(5)] + [(u, 5, 4.0, None) for u in range(5)]
+    rows += [(u, 9, 3.0, None) for u in range(6)] + [(1, 2, float("nan"), None), (1, 5, float("inf"), None)]
+    r = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double, ts bigint")
+    m = spark.createDataFrame([(2, "B", "Drama"), (3, "C", "Drama"), (5, "E", "Drama|Comedy")], "movie_id bigint, title string, genres string")
+    assert [tuple(x) for x in ratings.top_rated_movie(r, m).collect()] == [(2, "B", 4.0, 5)]
+    top = [(x.rank, x.movie_id, x.title) for x in ratings.top_rated_movies(r, m).collect()]
+    assert top == [(1, 2, "B"), (2, 5, "E"), (3, 9, "MovieID 9")]
+    assert ratings.top_rated_movie(r.where("movie_id = 3"), m).count() == 0
+    per_genre = {x.genre: x.movie_id for x in ratings.top_rated_movie_per_genre(r, m).collect()}
+    assert per_genre == {"Drama": 2, "Comedy": 5}
