@@ -45,7 +45,7 @@ def customer_metrics(purchases: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _cuts(metrics: DataFrame, exact: bool, accuracy: int) -> DataFrame:
+def segment_cuts(metrics: DataFrame, exact: bool, accuracy: int) -> DataFrame:
     """One row with value_q33, value_q66, freq_q33, freq_q66 and the value counts.
 
     Approximate cuts for both metrics come from one aggregate (one pass over
@@ -77,7 +77,7 @@ def stored_metrics(purchases: DataFrame, lines: DataFrame) -> DataFrame:
 
 def customer_value_cuts(purchases: DataFrame, lines: DataFrame, exact: bool = False, accuracy: int = 1000) -> DataFrame:
     """Two rows (one per metric): q33, q66 and the number of non-NULL values."""
-    cuts = _cuts(customer_metrics(purchases, lines), exact, accuracy)  # one aggregate: no second pass
+    cuts = segment_cuts(customer_metrics(purchases, lines), exact, accuracy)  # one aggregate: no second pass
     rows = F.array(
         F.struct(F.lit("avg_order_value").alias("metric"), F.col("value_q33").cast("double").alias("q33"),
                  F.col("value_q66").cast("double").alias("q66"), F.col("value_n").alias("n_values")),
@@ -106,7 +106,7 @@ def segment_customers(metrics: DataFrame, cuts: DataFrame) -> DataFrame:
 def customer_segments(purchases: DataFrame, lines: DataFrame, exact: bool = False, accuracy: int = 1000) -> DataFrame:
     """Segments with approximate cuts (``exact=True``: discrete percentiles)."""
     metrics = stored_metrics(purchases, lines)
-    return segment_customers(metrics, _cuts(metrics, exact, accuracy))
+    return segment_customers(metrics, segment_cuts(metrics, exact, accuracy))
 
 
 def customer_segments_exact(purchases: DataFrame, lines: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def shop_analysis_notebook(customers: DataFrame, products: DataFrame, purchases:
         df.write.parquet(f"{out_dir}/{name}")
     segments.customer_metrics(purchases, lines).write.parquet(f"{out_dir}/customer_metrics")
     metrics = spark.read.parquet(f"{out_dir}/customer_metrics")
-    seg = segments.segment_customers(metrics, segments._cuts(metrics, exact=False, accuracy=1000))
+    seg = segments.segment_customers(metrics, segments.segment_cuts(metrics, exact=False, accuracy=1000))
     seg.write.parquet(f"{out_dir}/customer_segments")
     seg_counts = spark.read.parquet(f"{out_dir}/customer_segments").groupBy("customer_group").agg(
         F.count("*").alias("n_customers")
