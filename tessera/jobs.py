@@ -284,6 +284,10 @@ def frame_camera_sessions(spark: SparkSession, root: str) -> DataFrame:
     return frames.frame_camera_sessions(*_t(spark, root, "frame_lines"))
 
 
+def frame_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return frames.frame_late_arrivals(*_t(spark, root, "frame_lines"))
+
+
 def image_folder_scan(spark: SparkSession, root: str) -> DataFrame:
     return frames.image_folder_scan(*_t(spark, root, "image_files"))
 
