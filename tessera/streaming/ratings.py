@@ -6,7 +6,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans.ingest import RATING_PREFIX, REJECT_REASONS, rating_line_outcomes
+from tessera.operators.selection import rows_where
+from tessera.plans.ingest import ACCEPTED_COLUMNS, RATING_PREFIX, REJECT_REASONS, rating_line_outcomes
 from tessera.plans.ratings import attach_titles, usable
 from tessera.sources.tables import TABLE_SCHEMAS
 from tessera.sources.text import number_lines, text_file_stream
@@ -17,6 +18,20 @@ QUARANTINE_SCHEMA = "path string, line_no bigint, value string, reason string"
 MOVIE_TOTALS_SCHEMA = "movie_id bigint, title string, rating_sum double, n_ratings bigint"
 
 
+def _ingest_batches(typed_table: str, quarantine: str, to_lines=lambda batch: batch):
+    """foreachBatch handler: accepted rows to ``typed_table``, rejected lines with
+    their reason to ``quarantine``; the outcomes are computed once per batch."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        outcomes = rating_line_outcomes(to_lines(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        write_batch(rows_where(outcomes, F.col("outcome") == "ok", ACCEPTED_COLUMNS), typed_table, batch_id)
+        rejected = outcomes.withColumnRenamed("outcome", "reason")
+        write_batch(rows_where(rejected, F.col("reason").isin(*REJECT_REASONS), ["path", "line_no", "value", "reason"]), quarantine, batch_id)
+        outcomes.unpersist()
+
+    return handle
+
+
 def rating_lines_stream_ingest(
     spark: SparkSession,
     source: str,
@@ -35,19 +50,7 @@ def rating_lines_stream_ingest(
     ensure_table(spark, quarantine, QUARANTINE_SCHEMA)
     lines = parquet_stream(spark, source, TABLE_SCHEMAS["text_lines"], glob, max_files_per_trigger)
     lines = lines.where(F.col("path").startswith(RATING_PREFIX))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        outcomes = rating_line_outcomes(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        write_batch(
-            outcomes.where(F.col("outcome") == "ok").select("path", "line_no", "user_id", "movie_id", "rating", "ts"),
-            typed_table, batch_id,
-        )
-        write_batch(
-            outcomes.where(F.col("outcome").isin(*REJECT_REASONS)).select("path", "line_no", "value", F.col("outcome").alias("reason")),
-            quarantine, batch_id,
-        )
-        outcomes.unpersist()
-
+    handle = _ingest_batches(typed_table, quarantine)
     query = run_stream(lines, handle, f"{out_dir}/checkpoint", available_now=available_now)
     if available_now:
         query.awaitTermination()
@@ -69,19 +72,7 @@ def rating_files_stream_ingest(
     ensure_table(spark, typed_table, TYPED_SCHEMA)
     ensure_table(spark, quarantine, QUARANTINE_SCHEMA)
     raw = text_file_stream(spark, folder, max_files_per_trigger)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        outcomes = rating_line_outcomes(number_lines(batch, base)).persist(StorageLevel.MEMORY_AND_DISK)
-        write_batch(
-            outcomes.where(F.col("outcome") == "ok").select("path", "line_no", "user_id", "movie_id", "rating", "ts"),
-            typed_table, batch_id,
-        )
-        write_batch(
-            outcomes.where(F.col("outcome").isin(*REJECT_REASONS)).select("path", "line_no", "value", F.col("outcome").alias("reason")),
-            quarantine, batch_id,
-        )
-        outcomes.unpersist()
-
+    handle = _ingest_batches(typed_table, quarantine, lambda batch: number_lines(batch, base))
     query = run_stream(raw, handle, f"{out_dir}/checkpoint", available_now=available_now)
     if available_now:
         query.awaitTermination()
