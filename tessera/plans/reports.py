@@ -202,3 +202,75 @@ def write_report_job(report: DataFrame, lines: DataFrame, key: str, out_dir: str
     write_report(written, f"{out_dir}/report_text", key)
     left_out_counts(lines).write.parquet(f"{out_dir}/left_out")
     return written
+
+
+# Checking SQL (DuckDB) over the text_lines view ---------------------------------
+# A mean prints from its shortest decimal text, rounded half away from zero.
+
+def _fmt(x: str, places: int) -> str:
+    return f"CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 12)), {places}) AS DECIMAL(38, {places}))"
+
+
+_PARSED_SQL = f"""r AS ({ingest.PARSE_RATING_LINES_SQL}), m AS ({ingest.PARSE_MOVIE_LINES_SQL}),
+u AS ({ingest.PARSE_USER_LINES_SQL}), o AS ({ingest.PARSE_OCCUPATION_LINES_SQL})"""
+_TITLE_SQL = "coalesce(m.title, 'MovieID ' || CAST(r.movie_id AS VARCHAR))"
+
+YEARLY_RATING_REPORT_SQL = f"""
+WITH {_PARSED_SQL}
+SELECT year, CAST(year AS VARCHAR) || ' - TotalRatings: ' || count(*) || ', AverageRating: '
+         || {_fmt('avg(rating)', 2)} AS line
+FROM (SELECT CAST(year(epoch_ms(ts * 1000)) AS INTEGER) AS year, rating FROM r WHERE ts IS NOT NULL)
+GROUP BY year
+"""
+
+OCCUPATION_RATING_REPORT_SQL = f"""
+WITH {_PARSED_SQL}
+SELECT o.occupation_id,
+       o.occupation || ' - AverageRating: ' || {_fmt('avg(r.rating)', 2)} || ' (TotalRatings: ' || count(*) || ')' AS line
+FROM r JOIN u ON u.user_id = r.user_id JOIN o ON o.occupation_id = u.occupation_id
+GROUP BY o.occupation_id, o.occupation
+"""
+
+GENRE_RATING_REPORT_SQL = f"""
+WITH {_PARSED_SQL}, g AS (SELECT movie_id, unnest(genres) AS genre FROM m)
+SELECT g.genre,
+       CASE WHEN length(g.genre) >= 12 THEN g.genre ELSE rpad(g.genre, 12, ' ') END
+         || ' Avg: ' || {_fmt('avg(r.rating)', 2)} || ', Count: ' || count(*) AS line
+FROM r JOIN g ON g.movie_id = r.movie_id
+GROUP BY g.genre
+"""
+
+GENDER_RATING_REPORT_SQL = f"""
+WITH {_PARSED_SQL}
+SELECT r.movie_id,
+       {_TITLE_SQL} || chr(9) || 'Male: '
+         || coalesce(CAST({_fmt("avg(CASE WHEN u.gender = 'M' THEN r.rating END)", 2)} AS VARCHAR), '0.00')
+         || ', Female: '
+         || coalesce(CAST({_fmt("avg(CASE WHEN u.gender = 'F' THEN r.rating END)", 2)} AS VARCHAR), '0.00') AS line
+FROM r JOIN u ON u.user_id = r.user_id AND u.gender IS NOT NULL
+LEFT JOIN m ON m.movie_id = r.movie_id
+GROUP BY r.movie_id, m.title
+"""
+
+_AGE_GROUP_SQL = "CASE WHEN u.age < 18 THEN '0-18' WHEN u.age < 35 THEN '18-35' WHEN u.age < 50 THEN '35-50' ELSE '50+' END"
+AGE_GROUP_RATING_REPORT_SQL = f"""
+WITH {_PARSED_SQL}
+SELECT r.movie_id,
+       {_TITLE_SQL} || chr(9) || concat_ws('  ', {", ".join(
+           f"'{label}: ' || coalesce(CAST({_fmt(f'avg(CASE WHEN {_AGE_GROUP_SQL} = ' + chr(39) + label + chr(39) + ' THEN r.rating END)', 2)} AS VARCHAR), 'NA')"
+           for label in ('0-18', '18-35', '35-50', '50+'))}) AS line
+FROM r JOIN u ON u.user_id = r.user_id AND u.age IS NOT NULL
+LEFT JOIN m ON m.movie_id = r.movie_id
+GROUP BY r.movie_id, m.title
+"""
+
+MOVIE_RATING_REPORT_SQL = f"""
+WITH {_PARSED_SQL},
+s AS (SELECT r.movie_id, {_TITLE_SQL} AS title, avg(r.rating) AS a, count(*) AS n
+      FROM r LEFT JOIN m ON m.movie_id = r.movie_id GROUP BY r.movie_id, m.title)
+SELECT movie_id, title || chr(9) || 'Average rating: ' || {_fmt('a', 1)} || ' (Total ratings: ' || n || ')' AS line FROM s
+UNION ALL
+SELECT NULL, title || ' is the highest rated movie with an average rating of ' || {_fmt('a', 1)}
+       || ' among movies with at least 5 ratings.'
+FROM (SELECT * FROM s WHERE n >= 5 ORDER BY a DESC, movie_id LIMIT 1)
+"""
