@@ -13,7 +13,7 @@ from tessera.plans import frames, ingest, ratings, reports, segments, shop, shop
 from tessera.streaming import frames as frame_streams
 from tessera.streaming import ratings as rating_streams
 from tessera.session import run_dir
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, stream_source
 
 
 def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -362,25 +362,25 @@ def shop_analysis_notebook(spark: SparkSession, root: str) -> DataFrame:
     return shop_notebook.shop_analysis_notebook(*_t(spark, root, *SHOP_TABLES), run_dir(spark, "shop_analysis_notebook"))
 
 
-# Streaming jobs: the table folder is the source, one table picked by name ------
+# Streaming jobs ---------------------------------------------------------------
 
 def rating_lines_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return rating_streams.rating_lines_stream_ingest(
-        spark, root, run_dir(spark, "rating_lines_stream_ingest"), glob="text_lines.parquet"
-    )
+    source, glob = stream_source(spark, root, "text_lines")
+    return rating_streams.rating_lines_stream_ingest(spark, source, run_dir(spark, "rating_lines_stream_ingest"), glob=glob)
 
 
 def movie_stats_stream(spark: SparkSession, root: str) -> DataFrame:
+    source, glob = stream_source(spark, root, "ratings")
     return rating_streams.movie_stats_stream(
-        spark, root, read_table(spark, root, "movies"), run_dir(spark, "movie_stats_stream"), glob="ratings.parquet"
+        spark, source, read_table(spark, root, "movies"), run_dir(spark, "movie_stats_stream"), glob=glob
     )
 
 
 def frame_parse_stream(spark: SparkSession, root: str) -> DataFrame:
-    return frame_streams.frame_parse_stream(spark, root, run_dir(spark, "frame_parse_stream"), glob="frame_lines.parquet")
+    source, glob = stream_source(spark, root, "frame_lines")
+    return frame_streams.frame_parse_stream(spark, source, run_dir(spark, "frame_parse_stream"), glob=glob)
 
 
 def background_removal_stream(spark: SparkSession, root: str) -> DataFrame:
-    return frame_streams.background_removal_stream(
-        spark, root, run_dir(spark, "background_removal_stream"), glob="frame_lines.parquet"
-    )
+    source, glob = stream_source(spark, root, "frame_lines")
+    return frame_streams.background_removal_stream(spark, source, run_dir(spark, "background_removal_stream"), glob=glob)

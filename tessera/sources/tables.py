@@ -37,3 +37,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(root, name))
+
+
+def stream_source(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter with which a file stream reads table ``name``.
+
+    A table stored as a folder of part files is streamed as that folder.  Spark
+    streams only from folders, so a single file is picked by name from ``root``.
+    A missing table raises an error instead of giving an empty stream."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    return (table_path(root, name), None) if status.isDirectory() else (root, f"{name}.parquet")
