@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessera.llm import chat_snapshots, packing, url_rules
+from tessera.llm import chat_snapshots, packing, toxicity, url_rules
 
 # Example policy: host, path prefix, verdict.
 URL_POLICY = [
@@ -40,3 +41,12 @@ def chat_rendering(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     return packing.pack_documents(_table(spark, root, "documents"), tokenizer_path())
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, by a model that saw no label of the held-out fifth."""
+    docs = _table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.learn_toxicity(docs, _table(spark, root, "labels").where(~held_out))
+    scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), toxicity.toxicity(docs, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
