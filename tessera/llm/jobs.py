@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import chat_snapshots, packing, toxicity, url_rules
+from tessera.llm import chat_snapshots, near_duplicates, packing, toxicity, url_rules
 
 # Example policy: host, path prefix, verdict.
 URL_POLICY = [
@@ -50,3 +50,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.learn_toxicity(docs, _table(spark, root, "labels").where(~held_out))
     scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), toxicity.toxicity(docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to 85 percent."""
+    return near_duplicates.near_duplicates(_table(spark, root, "documents"), size=3, percent=85)
