@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import chat_snapshots, near_duplicates, packing, toxicity, url_rules
+from tessera.llm import chat_snapshots, decontamination, line_runs, near_duplicates, packing, toxicity, url_rules
 
 # Example policy: host, path prefix, verdict.
 URL_POLICY = [
@@ -55,3 +55,13 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to 85 percent."""
     return near_duplicates.near_duplicates(_table(spark, root, "documents"), size=3, percent=85)
+
+
+def documents_without_repeated_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text without later copies of line runs of 50 words or more."""
+    return line_runs.drop_repeated_runs(_table(spark, root, "documents")).select("doc_id", "text")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark question, with the question."""
+    return decontamination.benchmark_matches(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
