@@ -8,6 +8,7 @@ from tessera.session import run_dir
 
 # A batch of this many texts fits a Python worker even when all of them are long.
 TEXTS_PER_BATCH = 1000
+BYTES_PER_BATCH = "32m"
 
 
 def bounded_batches(spark: SparkSession) -> None:
@@ -15,6 +16,7 @@ def bounded_batches(spark: SparkSession) -> None:
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(key)) <= TEXTS_PER_BATCH:
         spark.conf.set(key, str(TEXTS_PER_BATCH))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_BATCH)
 
 
 def written(df: DataFrame, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import chat_snapshots, decontamination, line_runs, near_duplicates, packing, toxicity, url_rules
+from tessera.llm import chat_snapshots, decontamination, line_runs, near_duplicates, packing, top_products, toxicity, url_rules
 
 # Example policy: host, path prefix, verdict.
 URL_POLICY = [
@@ -65,3 +65,11 @@ def documents_without_repeated_runs(spark: SparkSession, root: str) -> DataFrame
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a benchmark question, with the question."""
     return decontamination.benchmark_matches(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten embeddings with the highest whole-number product for every hundredth one."""
+    finite = lambda x: F.when(~F.isnan(x) & (F.abs(x) < float("inf")), F.floor(1024 * x.cast("double"))).cast("double")
+    vectors = _table(spark, root, "embeddings").select(F.col("vec_id").cast("long").alias("id"), F.transform("embedding", finite).alias("vector"))
+    found = top_products.top_products(vectors.where("id % 100 = 0"), vectors)
+    return found.withColumn("score", F.col("score").cast("long"))

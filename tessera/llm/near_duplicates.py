@@ -202,3 +202,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         .withColumn("component_id", F.when(F.col("doc_id").isNull(), F.lit(None)).when(wordless, F.col("doc_id")).otherwise(F.col("component_id")))
         .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
     )
+
+
+def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``docs``, all columns, with one document of each near-duplicate group.
+
+    Of repeated rows with the same doc_id and text one stays.  Rows with a NULL doc_id
+    have no group and all stay."""
+    kept = near_duplicates(docs, size, percent).where("kept AND doc_id IS NOT NULL").select(F.col("doc_id").alias("_kept_id")).distinct()
+    known = docs.join(kept, F.col("doc_id").cast("long") == F.col("_kept_id"), "left_semi")
+    single = known.withColumn("_text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
+    return single.unionByName(docs.where("doc_id IS NULL"))
