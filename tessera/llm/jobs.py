@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import chat_snapshots, decontamination, line_runs, near_duplicates, packing, top_products, toxicity, url_rules
+from tessera.llm import chat_snapshots, decontamination, line_runs, near_duplicates, packing, repeated_bytes, top_products, toxicity, url_rules
 
 # Example policy: host, path prefix, verdict.
 URL_POLICY = [
@@ -73,3 +73,8 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     vectors = _table(spark, root, "embeddings").select(F.col("vec_id").cast("long").alias("id"), F.transform("embedding", finite).alias("vector"))
     found = top_products.top_products(vectors.where("id % 100 = 0"), vectors)
     return found.withColumn("score", F.col("score").cast("long"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document without strings of 400 bytes that occur twice."""
+    return repeated_bytes.remove_repeated_bytes(_table(spark, root, "documents")).drop("kept")
