@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import chat_snapshots, decontamination, line_runs, near_duplicates, packing, repeated_bytes, top_products, toxicity, url_rules
+from tessera.llm import chat_snapshots, context_trees, decontamination, line_runs, near_duplicates, packing, repeated_bytes, top_products, toxicity, url_rules
 
 # Example policy: host, path prefix, verdict.
 URL_POLICY = [
@@ -78,3 +78,10 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     """What remains of every document without strings of 400 bytes that occur twice."""
     return repeated_bytes.remove_repeated_bytes(_table(spark, root, "documents")).drop("kept")
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document, by a model that didn't see the held-out fifth."""
+    docs = _table(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    return context_trees.score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)
