@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from tessera.llm.common import bounded_batches, written
 from tessera.llm.near_duplicates import LOWER
 
-DEPTH = 5
-SLOTS = 2**19
+DEPTH = 7
+SLOTS = 2**20
 END = b"\xff"  # never part of UTF-8 text
 
 
@@ -46,9 +46,9 @@ def _grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
 def _slot(grams: np.ndarray, depth: int, bit: int) -> np.ndarray:
     """Place in the table of ``depth`` of the decision on ``bit`` (7 is the first)."""
     known = (grams & np.uint64(256 ** (depth + 1) - 1)) >> np.uint64(bit + 1)
-    mixed = (known * np.uint64(8) + np.uint64(bit)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (known + np.uint64((bit + 1) * 0xC2B2AE3D27D4EB4F % 2**64)) * np.uint64(0x9E3779B97F4A7C15)
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return (mixed >> np.uint64(45)).astype("i8") + depth * SLOTS
+    return (mixed >> np.uint64(44)).astype("i8") + depth * SLOTS
 
 
 class ContextTrees:
