@@ -51,14 +51,20 @@ def _slot(grams: np.ndarray, depth: int, bit: int) -> np.ndarray:
     return (mixed >> np.uint64(44)).astype("i8") + depth * SLOTS
 
 
+def _log_gamma(x: np.ndarray) -> np.ndarray:
+    """Logarithm of the gamma function for x > 0, by Stirling's series from x + 6 on."""
+    product = x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5)
+    y = x + 6
+    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) - np.log(product)
+
+
 class ContextTrees:
     """Weighted predictions from folded counts; slots without counts defer to shorter contexts."""
 
     def __init__(self, slot: np.ndarray, parent: np.ndarray, zeros: np.ndarray, ones: np.ndarray):
         size = SLOTS * (DEPTH + 1)
         self.one, self.weight = np.full(size, np.nan, "f4"), np.zeros(size, "f4")
-        lgamma = np.vectorize(math.lgamma, otypes=["f8"])
-        estimate = lgamma(zeros + 0.5) + lgamma(ones + 0.5) - lgamma(zeros + ones + 1.0) - math.log(math.pi)
+        estimate = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - math.log(math.pi)
         below = np.zeros(size)
         for depth in range(DEPTH, -1, -1):
             mine = slot // SLOTS == depth
