@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tessera.llm.common import bounded_batches, written
 from tessera.llm.near_duplicates import LOWER
 
-DEPTH = 7
+DEPTH = 5
 SLOTS = 2**20
 END = b"\xff"  # never part of UTF-8 text
 
@@ -59,11 +59,15 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
 
 
 class ContextTrees:
-    """Weighted predictions from folded counts; slots without counts defer to shorter contexts."""
+    """Weighted predictions from folded counts.
+
+    The Krichevsky-Trofimov estimate adds half a zero and half a one to the counts.  For
+    predictions the added one is split as the next shorter context predicts, so a context
+    seen once or never doesn't forget what shorter ones know."""
 
     def __init__(self, slot: np.ndarray, parent: np.ndarray, zeros: np.ndarray, ones: np.ndarray):
         size = SLOTS * (DEPTH + 1)
-        self.one, self.weight = np.full(size, np.nan, "f4"), np.zeros(size, "f4")
+        self.ones, self.total, self.weight = (np.zeros(size, "f4") for _ in range(3))
         estimate = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - math.log(math.pi)
         below = np.zeros(size)
         for depth in range(DEPTH, -1, -1):
@@ -71,7 +75,7 @@ class ContextTrees:
             here, own = slot[mine], estimate[mine]
             total = own if depth == DEPTH else np.logaddexp(own, below[here]) - math.log(2)
             self.weight[here] = 1 if depth == DEPTH else np.exp(own - math.log(2) - total)
-            self.one[here] = (ones[mine] + 0.5) / (zeros[mine] + ones[mine] + 1)
+            self.ones[here], self.total[here] = ones[mine], zeros[mine] + ones[mine]
             if depth:
                 below += np.bincount(parent[mine], total, size)
 
@@ -80,14 +84,14 @@ class ContextTrees:
         result = np.zeros(len(grams))
         for bit in range(7, -1, -1):
             slots = [_slot(grams, depth, bit) for depth in range(DEPTH + 1)]
-            ones = [self.one[s] for s in slots]
-            usual = np.full(len(grams), 0.5)
-            for one in ones:  # the longest context that was seen
-                usual = np.where(np.isnan(one), usual, one)
-            mixed = usual
-            for s, one in zip(reversed(slots), reversed(ones)):
+            estimates, centre = [], np.full(len(grams), 0.5)
+            for s in slots:
+                centre = (self.ones[s] + centre) / (self.total[s] + 1)
+                estimates.append(centre)
+            mixed = centre
+            for s, estimate in zip(reversed(slots), reversed(estimates)):
                 w = self.weight[s]
-                mixed = np.where(np.isnan(one), mixed, w * one + (1 - w) * mixed)
+                mixed = w * estimate + (1 - w) * mixed
             result += np.log10(np.where((grams >> np.uint64(bit)) & np.uint64(1), mixed, 1 - mixed))
         return result
 
