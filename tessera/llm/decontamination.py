@@ -27,7 +27,8 @@ def plain_words(text: Column) -> Column:
 
 def template(words: Column) -> Column:
     """``plain_words`` with placeholders, word for word."""
-    numbers = F.regexp_replace(F.regexp_replace(words, r"\^[^ ]+", "<name>"), r"[^ ]*\d[^ ]*", "<number>")
+    # Words are only tried from their start, so very long ones take linear time.
+    numbers = F.regexp_replace(F.regexp_replace(words, r"\^[^ ]+", "<name>"), r"(?<![^ ])[^ \d]*+\d[^ ]*", "<number>")
     return F.regexp_replace(F.lower(numbers), rf"(?<=<number> )(?:{UNITS})(?= |$)", "<unit>")
 
 
@@ -36,12 +37,20 @@ def _windows(texts: DataFrame, keys: list[str], step: int) -> DataFrame:
     split = texts.withColumn("raw", plain_words(F.col("text"))).select(
         *keys, F.split(F.lower("raw"), " ").alias("raw"), F.split(template(F.col("raw")), " ").alias("shape")
     )
+
+    # Single words are looked up in constant time; a slice would copy the whole text's words each time.
+    def window(words: str, at: Column) -> list[Column]:
+        return [F.get(words, at + i) for i in range(WORDS)]
+
     last = F.size("shape") - WORDS
+    # A filter here, also the one Spark derives for inline without outer, would be pushed below
+    # the templates and compute them for every window.  Texts without a window give a NULL hash.
+    starts = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(step)))
     each = F.transform(
-        F.sequence(F.lit(0), last, F.lit(step)),
-        lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice("shape", i + 1, WORDS)).alias("hash"), F.slice("raw", i + 1, WORDS).alias("words")),
+        starts,
+        lambda i: F.struct(i.alias("at"), F.xxhash64(*window("shape", i)).alias("hash"), F.array(*window("raw", i)).alias("words")),
     )
-    return split.where(last >= 0).select(*keys, F.size("shape").alias("n"), F.inline(each))
+    return split.select(*keys, F.size("shape").alias("n"), F.inline_outer(each))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> DataFrame:
