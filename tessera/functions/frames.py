@@ -6,6 +6,9 @@ touched by the operators in :mod:`tessera.operators.imaging`.
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +16,9 @@ from pyspark.sql import functions as F
 CHECKS = ["ok", "bad_json", "missing_field", "bad_base64", "bad_image"]
 IMAGE_EXTENSIONS = r"(?i)\.(jpg|jpeg|png)$"
 
-_NUMBER_TYPES = ["BIGINT", "DOUBLE", "FLOAT"]
-_BASE64 = r"^[A-Za-z0-9+/]*={0,2}$"
+_FRAME = pa.struct([("timestamp", pa.float64()), ("frame_id", pa.int64()), ("filename", pa.string()), ("data", pa.string())])
+_RETURN_TYPE = "timestamp double, frame_id bigint, filename string, data string"
+_BASE64 = r"\A[A-Za-z0-9+/]*={0,2}\z"
 # Binary PPM header: P6, white space, width, white space, height, white space,
 # 255 and exactly one white-space byte.
 _PPM_HEADER = r"^(P6\s+([0-9]+)\s+([0-9]+)\s+255\s)"
@@ -22,37 +26,54 @@ _HEADER_PROBE_BYTES = 256
 _HEADER_PROBE_CHARS = 344  # base64 characters covering the first 258 bytes
 
 
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def _whole_number(digits: str) -> int | float:
+    # Longer numbers fit no bigint, and int() refuses very long ones.
+    return int(digits) if len(digits) <= 20 else float(digits)
+
+
+def parse_frame(line: str | None) -> dict | None:
+    """The typed fields of a line that is one complete JSON object, else None.
+
+    A field is None when its key is missing, null or of another JSON type (a number
+    written as a string stays None).  Of a repeated key the last counts."""
+    try:
+        found = json.loads(line or "", parse_constant=_no_constant, parse_int=_whole_number)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(found, dict):
+        return None
+    number, frame_id = found.get("timestamp"), found.get("frame_id")
+    out = {
+        "timestamp": float(number) if type(number) in (int, float) else None,
+        "frame_id": frame_id if type(frame_id) is int and -(2**63) <= frame_id < 2**63 else None,
+    }
+    for key in ("filename", "data"):
+        text = found.get(key)
+        # Half of a surrogate pair has no UTF-8 form.
+        out[key] = text.encode("utf-8", "replace").decode() if isinstance(text, str) else None
+    return out
+
+
 def with_json_object(df: DataFrame, value: str, out: str) -> DataFrame:
-    """Add ``out``: the line as a VARIANT when it is one complete JSON object, else NULL.
+    """Add ``out``: the typed fields when the line is one complete JSON object, else NULL.
 
-    The parser stops after the first complete value, so the line must start
-    with '{' and end with '}' and is parsed inside brackets: trailing text or a
-    second object then makes the array invalid or longer than one element."""
-    shaped = F.col(value).rlike(r"^\s*\{") & F.col(value).rlike(r"\}\s*$")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]")))
-    staged = df.withColumn(out, F.when(shaped, wrapped))
-    first = F.variant_get(F.col(out), "$[0]", "variant")
-    single = F.variant_get(F.col(out), "$[1]", "variant").isNull() & F.schema_of_variant(first).startswith("OBJECT")
-    return staged.withColumn(out, F.when(single, first))
+    Spark's own JSON functions ignore text after the first value or refuse lines over
+    16 MB, so lines are parsed in Arrow batches."""
 
+    @F.arrow_udf(_RETURN_TYPE)
+    def parsed(lines: pa.Array) -> pa.Array:
+        return pa.array((parse_frame(line.as_py()) for line in lines), _FRAME)
 
-def _type_of(v: Column, key: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, f"$.{key}", "variant"))
+    return df.withColumn(out, parsed(F.col(value)))
 
 
 def frame_fields(v: Column) -> list[Column]:
-    """timestamp, frame_id, filename, data from a parsed JSON object.
-
-    A field is NULL when its key is missing, JSON null, or of another JSON
-    type (a number written as a string stays NULL)."""
-    ts_type = _type_of(v, "timestamp")
-    is_number = ts_type.isin(*_NUMBER_TYPES) | ts_type.startswith("DECIMAL")
-    return [
-        F.when(is_number, F.try_variant_get(v, "$.timestamp", "double")).alias("timestamp"),
-        F.when(_type_of(v, "frame_id") == "BIGINT", F.try_variant_get(v, "$.frame_id", "bigint")).alias("frame_id"),
-        F.when(_type_of(v, "filename") == "STRING", F.try_variant_get(v, "$.filename", "string")).alias("filename"),
-        F.when(_type_of(v, "data") == "STRING", F.try_variant_get(v, "$.data", "string")).alias("data"),
-    ]
+    """timestamp, frame_id, filename, data of a parsed line."""
+    return [v.getField(name).alias(name) for name in ("timestamp", "frame_id", "filename", "data")]
 
 
 def is_base64(s: Column) -> Column:
@@ -73,14 +94,16 @@ def base64_length(data: Column) -> Column:
     return (F.length(data) / 4 * 3 - padding).cast("bigint")
 
 
-def with_ppm_shape(df: DataFrame, head: Column, total_length: Column, out: str) -> DataFrame:
+def with_ppm_shape(df: DataFrame, head: Column, total_length: Column, whole: Column, out: str) -> DataFrame:
     """Add ``out``: struct(width, height) when the bytes are a binary PPM whose
     pixel bytes are exactly 3 x width x height, else NULL.  ``head`` holds the
-    first bytes (enough for the header) and ``total_length`` the byte count, so
-    large images are never decoded whole; each step is its own column so the
+    first bytes and ``total_length`` the byte count, so most images are never decoded
+    whole; ``whole`` is looked at only where the header is longer than ``head``.  Each step is its own column so the
     generated code stays small."""
     text = F.decode(F.substring(head, 1, _HEADER_PROBE_BYTES), "ISO-8859-1")
-    staged = df.withColumn("_ppm_head", F.regexp_extract(text, _PPM_HEADER, 1)).withColumn("_ppm_len", total_length)
+    open_header = text.rlike(r"\AP6[\s0-9]*\z")
+    read = F.when(open_header, F.decode(whole, "ISO-8859-1")).otherwise(text)
+    staged = df.withColumn("_ppm_head", F.regexp_extract(read, _PPM_HEADER, 1)).withColumn("_ppm_len", total_length)
     staged = staged.withColumn("_ppm_size", F.split(F.col("_ppm_head"), r"\s+"))
     staged = staged.withColumn("_ppm_w", F.get(F.col("_ppm_size"), 1).try_cast("int")).withColumn(
         "_ppm_h", F.get(F.col("_ppm_size"), 2).try_cast("int")

@@ -8,12 +8,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
+DAYS_PER_400_YEARS = 146097
+
+
+def _floor_div(x: Column, n: int) -> Column:
+    """Whole-number quotient, rounded down, for any bigint."""
+    return F.call_function("div", x, F.lit(n)) - F.when((x < 0) & (x % F.lit(n) != 0), 1).otherwise(0)
 
 
 def utc_year(epoch_seconds: Column) -> Column:
-    """Calendar year of epoch seconds in UTC, independent of the session time zone."""
-    whole_days = (epoch_seconds - F.pmod(epoch_seconds, F.lit(SECONDS_PER_DAY))) / F.lit(SECONDS_PER_DAY)
-    return F.year(F.date_from_unix_date(whole_days.cast("int")))
+    """Calendar year of epoch seconds in UTC, independent of the session time zone.
+
+    The calendar repeats every 400 years, so the year is found within one such cycle
+    and any number of seconds has a year; NULL only where that doesn't fit an int."""
+    days = _floor_div(epoch_seconds.cast("bigint"), SECONDS_PER_DAY)
+    in_cycle = F.date_from_unix_date(F.pmod(days, F.lit(DAYS_PER_400_YEARS)).cast("int"))
+    return (F.year(in_cycle) + F.lit(400) * _floor_div(days, DAYS_PER_400_YEARS)).try_cast("int")
 
 
 def local_year(epoch_seconds: Column, time_zone: str = "UTC") -> Column:

@@ -65,6 +65,8 @@ def finite_number(text: Column) -> Column:
 def middle_text(cleaned: Column) -> Column:
     """The text between the first and the last delimiter, trimmed.
 
-    Used for movie titles, which may themselves contain commas."""
-    pattern = f"^(.*?)(?:{DELIMITER})(.*)(?:{DELIMITER})(.*)$"
-    return trim_space(F.regexp_extract(cleaned, pattern, 2))
+    Used for movie titles, which may themselves contain commas.  Delimiters are found
+    from left to right, as :func:`split_fields` finds them: ``:::`` is ``::`` and a colon."""
+    plain = r"[^:,;\t]++|:(?!:)"
+    pattern = rf"\A(?>{plain})*+(?>{DELIMITER})((?>{DELIMITER}|{plain})*)(?>{DELIMITER})(?>{plain})*+\z"
+    return trim_space(F.regexp_extract(cleaned, pattern, 1))

@@ -109,7 +109,8 @@ def rejected_rating_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def strict_rating_parse(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.strict_rating_parse(*_t(spark, root, "text_lines"))
+    """All rating lines are checked before the first row is returned."""
+    return ingest.write_strict_ratings(*_t(spark, root, "text_lines"), run_dir(spark, "strict_rating_parse"))
 
 
 def parse_movie_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -298,7 +299,7 @@ def pack_frames(spark: SparkSession, root: str) -> DataFrame:
     packed = frames.pack_frames(*_t(spark, root, "image_files"))
     packed.select("frame_id", "filename", "data", "line").write.parquet(f"{out}/frames")
     written = spark.read.parquet(f"{out}/frames")
-    written.orderBy("frame_id").select("line").write.text(f"{out}/lines")
+    written.select("line").write.text(f"{out}/lines")
     return written.select("frame_id", "filename", "data")
 
 

@@ -75,18 +75,11 @@ def review_score_distribution(reviews: DataFrame) -> DataFrame:
     return df.agg(F.avg(v).alias("avg_score"), *[F.count_if(v == level).alias(f"level_{level}") for level in range(1, 6)])
 
 
-def _per_order_product_revenue(lines: DataFrame) -> DataFrame:
-    """order_id, product_id, revenue sum and line count."""
-    return with_revenue(lines).groupBy("order_id", "product_id").agg(
-        F.sum("revenue").alias("revenue"), F.count("*").alias("n_items")
-    )
-
-
 def category_revenue(lines: DataFrame, purchases: DataFrame, products: DataFrame, year: int = 2024) -> DataFrame:
     """Revenue per product category for orders purchased in ``year``, largest first."""
     in_year = purchases.where(year_range(F.col("purchase_ts"), year)).select("order_id")
     per_product = (
-        _per_order_product_revenue(lines)
+        with_revenue(lines)
         .join(in_year, "order_id")
         .groupBy("product_id")
         .agg(F.sum("revenue").alias("revenue"))
@@ -105,7 +98,7 @@ def monthly_category_revenue(lines: DataFrame, purchases: DataFrame, products: D
         "order_id", F.year("purchase_ts").alias("order_year"), F.month("purchase_ts").alias("order_month")
     )
     per_product = (
-        _per_order_product_revenue(lines)
+        with_revenue(lines)
         .join(months, "order_id")
         .groupBy("order_year", "order_month", "product_id")
         .agg(F.sum("revenue").alias("revenue"))
@@ -129,13 +122,12 @@ def _reviewed_items(lines: DataFrame, reviews: DataFrame, key: str) -> DataFrame
     """Per ``key`` of the line: joined (line × review) rows and score totals.
 
     Equivalent to joining every line with every review of its order, without
-    materialising the many-to-many rows."""
-    per_order_key = lines.groupBy("order_id", key).agg(F.count("*").alias("n_lines"))
-    joined = per_order_key.join(_review_totals(reviews), "order_id")
+    materialising the many-to-many rows.  Lines are shuffled by order only once."""
+    joined = lines.select("order_id", key).join(_review_totals(reviews), "order_id")
     return joined.groupBy(key).agg(
-        F.sum(F.col("n_lines") * F.col("n_reviews")).alias("order_count"),
-        F.sum(F.col("n_lines") * F.col("score_sum")).alias("score_sum"),
-        F.sum(F.col("n_lines") * F.col("score_cnt")).alias("score_cnt"),
+        F.sum("n_reviews").alias("order_count"),
+        F.sum("score_sum").alias("score_sum"),
+        F.sum("score_cnt").alias("score_cnt"),
     )
 
 

@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.sources.text import relative_path
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -41,8 +43,7 @@ def read_image_folder(spark: SparkSession, folder: str, base: str | None = None,
         rows = rows.unionByName(unscanned.mapInPandas(_empty_files, _FILE_SCHEMA))
     path = F.col("path")
     if base is not None:
-        tail = base.rstrip("/").rsplit("/", 1)[-1]
-        path = F.regexp_extract("path", f"/{tail}/(.*)$", 1)
+        path = relative_path(path, base)
     return rows.select(
         path.alias("path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),

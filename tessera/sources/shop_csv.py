@@ -53,8 +53,11 @@ def _canonical_types(table: str) -> dict[str, str]:
 
 
 def read_shop_export(spark: SparkSession, path: str, table: str, sep: str = ";") -> DataFrame:
-    """Read one shop export into the canonical schema of ``table``."""
-    raw = spark.read.option("header", "true").option("sep", sep).csv(path)
+    """Read one shop export into the canonical schema of ``table``.
+
+    Quoted cells may hold line breaks and doubled quotes.  A missing id column is an
+    error; other missing columns are NULL."""
+    raw = spark.read.options(header=True, sep=sep, multiLine=True, escape='"').csv(path)
     present = set(raw.columns)
     by_target = {target: source for source, target in EXPORT_COLUMNS[table].items()}
     cols = []
@@ -62,6 +65,8 @@ def read_shop_export(spark: SparkSession, path: str, table: str, sep: str = ";")
         source = by_target.get(name)
         if source in present:
             cols.append(F.col(f"`{source}`").try_cast(typ).alias(name))
+        elif name.endswith("_id"):
+            raise ValueError(f"{path} has no column {source} for {table}.{name}")
         else:
             cols.append(F.lit(None).cast(typ).alias(name))
     return raw.select(*cols)

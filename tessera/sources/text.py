@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -28,26 +28,27 @@ def raw_text(reader, paths) -> DataFrame:
     )
 
 
+def relative_path(file: Column, base: str) -> Column:
+    """``file`` below the folder ``base``, whose whole path is stripped."""
+    folder = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", base).strip("/")
+    return F.regexp_extract(file, f"^.*?/{re.escape(folder)}/(.*)$", 1)
+
+
 def number_lines(raw: DataFrame, base: str | None = None) -> DataFrame:
     """``path, line_no, value`` from rows of ``file, block, value``.
 
     Each split is numbered locally with a row id, split sizes are summed per
-    file (one row per split, broadcast), and each line adds its split's offset."""
+    file (one row per split), and each line adds its split's offset."""
     raw = raw.withColumn("rid", F.monotonically_increasing_id())
     splits = raw.groupBy("file", "block").agg(F.min("rid").alias("first_rid"), F.count("*").alias("n"))
     by_file = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(by_file), F.lit(0)))
-    # One row per input split: bounded by the number of splits, not by the data.
-    lines = raw.join(F.broadcast(splits.drop("n")), ["file", "block"]).select(
+    lines = raw.join(splits.drop("n"), ["file", "block"]).select(
         "file",
         (F.col("offset") + F.col("rid") - F.col("first_rid") + 1).alias("line_no"),
         "value",
     )
-    if base is not None:
-        tail = re.escape(base.rstrip("/").rsplit("/", 1)[-1])
-        path = F.regexp_extract("file", f"/{tail}/(.*)$", 1)
-    else:
-        path = F.col("file")
+    path = F.col("file") if base is None else relative_path(F.col("file"), base)
     return lines.select(path.alias("path"), "line_no", "value")
 
 
