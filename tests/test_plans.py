@@ -1,4 +1,4 @@
-"""Physical plans: built-in expressions only outside the pixel path, and
+"""Physical plans: built-in expressions only outside the frame path, and
 filters and column selections that reach the Parquet scan."""
 
 import contextlib
@@ -14,9 +14,10 @@ JVM_ONLY = [
     "movie_rating_stats", "genre_rating_stats", "movie_rating_by_gender", "movie_rating_by_age_group",
     "occupation_rating_stats", "yearly_rating_stats", "parse_rating_lines", "parse_movie_lines",
     "rating_ingest_audit", "shop_totals", "orders_by_country", "category_revenue", "best_selling_category",
-    "shipping_delay", "customer_metrics", "seller_ranking", "parse_frames", "decode_frames",
-    "frame_check_counts", "frame_output_names", "image_folder_scan",
+    "shipping_delay", "customer_metrics", "seller_ranking", "image_folder_scan",
 ]
+# Frame lines of any size are parsed in Arrow batches, never row by row.
+ARROW_PARSED = ["parse_frames", "decode_frames", "frame_check_counts", "frame_output_names"]
 
 
 def plan(df):
@@ -32,6 +33,12 @@ def test_no_python_evaluation(spark, root, name):
     assert not any(node in text for node in PYTHON_NODES)
 
 
+@pytest.mark.parametrize("name", ARROW_PARSED)
+def test_frame_lines_are_parsed_once_in_arrow_batches(spark, root, name):
+    text = plan(getattr(jobs, name)(spark, root))
+    assert "ArrowEvalPython" in text and "BatchEvalPython" not in text and "MapInPandas" not in text
+
+
 def test_year_range_reaches_the_scan(spark, root):
     text = plan(jobs.category_revenue(spark, root))
     assert "GreaterThanOrEqual(purchase_ts," in text and "LessThan(purchase_ts," in text
