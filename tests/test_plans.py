@@ -34,7 +34,7 @@ def test_no_python_evaluation(spark, root, name):
 
 
 @pytest.mark.parametrize("name", ARROW_PARSED)
-def test_frame_lines_are_parsed_once_in_arrow_batches(spark, root, name):
+def test_frame_lines_are_parsed_in_arrow_batches(spark, root, name):
     text = plan(getattr(jobs, name)(spark, root))
     assert "ArrowEvalPython" in text and "BatchEvalPython" not in text and "MapInPandas" not in text
 
