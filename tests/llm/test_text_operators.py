@@ -63,6 +63,16 @@ def test_questions_with_other_numbers_are_found(spark):
     assert decontamination.drop_contaminated(frame(spark, rows), benchmark).count() == len(rows) - 1
 
 
+def test_short_questions_are_found_at_any_place(spark):
+    questions = ["how many legs do eight grey spiders have", "add 3 km to the way", "who was it"]
+    benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    rows = [(10 * i + k, f"{prose(i, 20 + k)} {q} {prose(k, 20)}") for i, q in enumerate(questions) for k in range(4)]
+    rows += [(50, "Then add 7 miles to the way."), (51, "who was"), *ODD]
+    found = decontamination.benchmark_matches(frame(spark, rows), benchmark).collect()
+    expected = {(10 * i + k, i, len(q.split())) for i, q in enumerate(questions) for k in range(4)} | {(50, 1, 6)}
+    assert {(r.doc_id, r.item_id, r.matched_words) for r in found} == expected
+
+
 def test_repeated_bytes_match_a_plain_count(spark):
     shared = prose(7, 200)
     rows = [(10, "é" + shared + prose(8, 90)), (11, prose(9, 77) + shared[13:900] + "x"), (12, "ab" * 400), *ODD]
