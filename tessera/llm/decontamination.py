@@ -1,7 +1,8 @@
 """Find benchmark questions in documents, also with other numbers, names and units.
 
 Texts become templates: numbers, names and units turn into typed placeholders.
-Every window of template words is joined by
+A capitalised word at the start of a sentence may be a name or not, so each text has
+two templates, one for either reading.  Every window of template words is joined by
 hash; questions shorter than a window are joined whole.  Windows of one alignment must
 agree on their slots: a value in the question stands for one value in the document and
 the other way round.  Everything is DataFrame operations.
@@ -49,7 +50,7 @@ def _windows(texts: DataFrame, keys: list[str], lengths: list[int]) -> DataFrame
         F.transform(F.split("shape", " "), lambda w: F.when(w.startswith("^^"), name).otherwise(F.xxhash64(w))).alias("shape_1"),
     )
     readings = F.array(*(
-        F.struct(F.lit(r).alias("reading"), F.lit(n).alias("length"), F.col(f"shape_{r}").alias("shape")) for n in lengths for r in (0,)
+        F.struct(F.lit(r).alias("reading"), F.lit(n).alias("length"), F.col(f"shape_{r}").alias("shape")) for n in lengths for r in (0, 1)
     ))
     # Outer, as Spark derives filters for the others that compute the templates once more.
     each = split.select(*keys, "raw", F.inline_outer(readings))

@@ -73,6 +73,15 @@ def test_short_questions_are_found_at_any_place(spark):
     assert {(r.doc_id, r.item_id, r.matched_words) for r in found} == expected
 
 
+def test_names_at_sentence_starts_may_differ(spark):
+    question = "{0} has 3 apples. {1} has 5 pears. {0} gives {1} 2 apples."
+    benchmark = spark.createDataFrame([(1, question.format("Tom", "Ann"))], "item_id long, text string")
+    rows = [(10, "So. " + question.format("Eve", "Jim")), (11, question.format("Eve", "Eve")), (12, question.format("Tom", "Ann")), *ODD]
+    found = decontamination.benchmark_matches(frame(spark, rows), benchmark).collect()
+    # In 11 one name stands for two different ones.
+    assert {(r.doc_id, r.item_id) for r in found} == {(10, 1), (12, 1)}
+
+
 def test_repeated_bytes_match_a_plain_count(spark):
     shared = prose(7, 200)
     rows = [(10, "é" + shared + prose(8, 90)), (11, prose(9, 77) + shared[13:900] + "x"), (12, "ab" * 400), *ODD]
