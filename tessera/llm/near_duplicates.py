@@ -1,10 +1,11 @@
 """Near-duplicate groups by a multi-index Hamming join of MinHash signatures.
 
 Each document is the set of its word shingles.  A signature holds 66 MinHash values
-of 8 bits.  It is split into 11 chunks of 6 values; if two signatures differ in at
-most 21 values, some chunk differs in at most one, so leaving out each value of each
-chunk in turn gives the two a common key.  Two documents at a similarity of 0.85
-differ in about ten values, and in more than 21 about twice in ten thousand.
+of 8 bits.  It is split into chunks; if some chunk of two signatures differs in at most
+one value, leaving out each value of each chunk in turn gives the two a common key.
+The wanted similarity decides how long the chunks are and in how many values a pair
+may differ before it is ruled out, so that pairs at just that similarity are missed
+less than once in ten thousand times.
 
 Documents with equal sets are one node.  Each key first links its documents to the
 smallest one only; pairs within a key are compared only where that left them in
@@ -13,6 +14,7 @@ different groups.  Every link is confirmed on the full sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,9 +26,8 @@ from pyspark.sql import functions as F
 
 from tessera.llm.common import bounded_batches, written
 
-CHUNKS, PER_CHUNK = 11, 6
-VALUES = CHUNKS * PER_CHUNK
-MAX_DIFFERENT = 2 * CHUNKS - 1
+VALUES = 66
+CHUNK_LENGTHS = (6, 3, 2, 1)
 # The 26 ASCII capitals to lower case, as bytes
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 SEEDS = np.random.default_rng(7).integers(0, 2**63, (2, VALUES), dtype=np.uint64)
@@ -86,19 +87,41 @@ def _described(docs: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _keys(nodes: DataFrame) -> DataFrame:
-    """node and the 66 keys of its signature: a chunk without one of its values."""
+def signature_limits(percent: int) -> tuple[int, int]:
+    """Values per chunk, and the most values in which signatures of a wanted pair differ.
+
+    At a similarity of ``percent`` / 100, no chunk gives a common key in less than 5 of
+    100,000 cases, and more values differ in less than one of a million."""
+    same = min(max(percent, 0), 100) / 100
+    for length in CHUNK_LENGTHS:
+        close = same**length + (length * (1 - same) * same ** (length - 1) if length > 1 else 0)
+        if (1 - close) ** (VALUES // length) < 5e-5:
+            break
+    else:
+        raise ValueError(f"signatures of {VALUES} values can't find pairs at {percent} percent")
+    more, different = 1.0, -1
+    while more >= 1e-6 and different < VALUES:
+        different += 1
+        more -= math.comb(VALUES, different) * (1 - same) ** different * same ** (VALUES - different)
+    return length, different
+
+
+def _keys(nodes: DataFrame, length: int) -> DataFrame:
+    """node and the 66 keys of its signature: a chunk of ``length`` values without one of them.
+
+    A chunk of a single value is a key as it is."""
+    chunk_count = VALUES // length
 
     def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if not len(batch):
                 continue
-            chunks = np.frombuffer(b"".join(batch["signature"]), "u1").reshape(-1, CHUNKS, PER_CHUNK).astype("i8")
-            keys = np.empty((len(batch), CHUNKS, PER_CHUNK), "i8")
-            for left_out in range(PER_CHUNK):
-                key = np.arange(CHUNKS) * PER_CHUNK + left_out
-                for i in range(PER_CHUNK):
-                    if i != left_out:
+            chunks = np.frombuffer(b"".join(batch["signature"]), "u1").reshape(-1, chunk_count, length).astype("i8")
+            keys = np.empty((len(batch), chunk_count, length), "i8")
+            for left_out in range(length):
+                key = np.arange(chunk_count) * length + left_out
+                for i in range(length):
+                    if i != left_out or length == 1:
                         key = key * 256 + chunks[:, :, i]
                 keys[:, :, left_out] = key
             yield pd.DataFrame({"key": keys.ravel(), "node": np.repeat(batch["node"].to_numpy(), VALUES)})
@@ -106,13 +129,13 @@ def _keys(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", "signature").mapInPandas(keyed, "key long, node long")
 
 
-def _close(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) whose signatures differ in at most 21 values."""
+def _close(pairs: DataFrame, nodes: DataFrame, different: int) -> DataFrame:
+    """Distinct pairs (a, b) whose signatures differ in at most ``different`` values."""
 
     @F.pandas_udf("boolean")
     def near(a: pd.Series, b: pd.Series) -> pd.Series:
         x, y = (np.frombuffer(b"".join(s), "u1").reshape(-1, VALUES) for s in (a, b))
-        return pd.Series((x != y).sum(1) <= MAX_DIFFERENT)
+        return pd.Series((x != y).sum(1) <= different)
 
     left, right = (nodes.select(F.col("node").alias(c), F.col("signature").alias(f"signature_{c}")) for c in "ab")
     return pairs.distinct().join(left, "a").join(right, "b").where(near("signature_a", "signature_b")).select("a", "b")
@@ -174,6 +197,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     nothing.  Repeated rows each get their row.  A row with a NULL doc_id is a group
     of its own: its component_id is NULL and it is kept.  Other columns are ignored;
     no documents give no rows."""
+    length, different = signature_limits(percent)
     bounded_batches(docs.sparkSession)
     described = written(_described(docs, size), "near-duplicates")
     known = described.where("doc_id IS NOT NULL AND n_shingles > 0")
@@ -182,17 +206,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     )
     # A repeated doc_id with different texts stands for several sets under one id.
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
-    keys = _keys(nodes)
+    keys = _keys(nodes, length)
     shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     members = written(keys.join(shared.select("key", "first"), "key").distinct(), "near-duplicate-keys")
-    star = _close(members.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")), nodes)
+    star = _close(members.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")), nodes, different)
     links = written(_confirmed(written(star, "near-duplicate-pairs"), texts, size, percent).distinct(), "near-duplicate-links")
 
     grouped = members.join(components(links), "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     open_keys = grouped.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
     rest = written(grouped.join(open_keys.select("key"), "key", "left_semi"), "near-duplicate-rest")
     across = rest.alias("x").join(rest.alias("y"), "key").where("x.node < y.node AND x.component <> y.component")
-    more = written(_close(across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), nodes), "near-duplicate-pairs")
+    more = written(_close(across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), nodes, different), "near-duplicate-pairs")
     found = components(links.union(_confirmed(more, texts, size, percent)))
 
     by_set = nodes.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))

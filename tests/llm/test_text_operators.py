@@ -44,6 +44,19 @@ def test_near_duplicates_match_all_pairs(spark):
     assert Counter(r.doc_id for r in kept.collect()) == Counter([*set(group.values()), None])
 
 
+def test_signatures_rule_out_no_pair_at_the_wanted_similarity(spark):
+    # 400 pairs of sets, each pair with a similarity just at the limit
+    for percent in (85, 80, 50, 30):
+        length, different = near_duplicates.signature_limits(percent)
+        rng = np.random.default_rng(percent)
+        for _ in range(400):
+            values = rng.integers(0, 2**63, 1000, dtype="u8")
+            own = (1000 - 10 * percent) // 2
+            a, b = (np.frombuffer(near_duplicates.signature(v), "u1") for v in (values[: 1000 - own], values[own:]))
+            assert (a != b).sum() <= different
+            assert ((a != b).reshape(-1, length).sum(1) <= (length > 1)).any()
+
+
 def test_later_line_runs_go(spark):
     run = "\n".join(prose(i, 20) for i in range(3))
     rows = [(10, f"start\n{run}\nend"), (11, f"other\n\n{run}\nlast"), (12, prose(0, 20)), (13, run), *ODD]
