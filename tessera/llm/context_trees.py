@@ -2,9 +2,9 @@
 
 A byte is eight binary decisions, each with a tree of the bytes before it.  Every node
 holds a Krichevsky-Trofimov estimate; its weighted probability is the mean of that
-estimate and the product of its children's.  The counts of all training texts are
-summed by Spark and folded into tables of a fixed size for each depth, so the model
-can go to every task however large the corpus is.
+estimate and the product of its children's.  The exact counts of all training texts
+are tables of nodes, one for each depth, and texts are joined to them, so the model
+grows with the corpus and no single process holds it.
 """
 
 from __future__ import annotations
@@ -16,14 +16,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.common import bounded_batches, written
 from tessera.llm.near_duplicates import LOWER
 
 DEPTH = 5
-SLOTS = 2**20
 END = b"\xff"  # never part of UTF-8 text
 
 
@@ -31,97 +30,126 @@ def _tokens(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(LOWER).split()
 
 
-def _grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte with the ``DEPTH`` before it as one number, and its text's number."""
-    data = [b" ".join(words) + END for words in texts]
-    lengths = [len(d) for d in data]
-    joined = np.frombuffer(b"".join(bytes(DEPTH) + d for d in data), "u1").astype("u8")
-    grams = np.zeros(len(joined) - DEPTH, "u8") if len(joined) else np.zeros(0, "u8")
-    for i in range(DEPTH + 1 if len(joined) else 0):
-        grams = grams * np.uint64(256) + joined[i : len(grams) + i]
-    owner = np.repeat(np.arange(len(data)), lengths)
-    return grams[np.arange(len(owner)) + owner * DEPTH], owner
+def _pieces(text: str | None) -> list[bytes]:
+    """The words, each with the space before it, and the end, all after the ``DEPTH`` bytes before them."""
+    words = _tokens(text)
+    data = bytes(DEPTH) + b" ".join(words) + END
+    pieces, at = [], 0
+    for i, word in enumerate(words):
+        end = at + len(word) + (i > 0)
+        pieces.append(data[at : end + DEPTH])
+        at = end
+    return [*pieces, data[at:]]
 
 
-def _slot(grams: np.ndarray, depth: int, bit: int) -> np.ndarray:
-    """Place in the table of ``depth`` of the decision on ``bit`` (7 is the first)."""
-    known = (grams & np.uint64(256 ** (depth + 1) - 1)) >> np.uint64(bit + 1)
-    mixed = (known + np.uint64((bit + 1) * 0xC2B2AE3D27D4EB4F % 2**64)) * np.uint64(0x9E3779B97F4A7C15)
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return (mixed >> np.uint64(44)).astype("i8") + depth * SLOTS
+def _grams(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte with the ``DEPTH`` before it as one number, and its piece's number."""
+    joined = np.frombuffer(b"".join(pieces), "u1").astype("i8")
+    grams = np.zeros(max(len(joined) - DEPTH, 0), "i8")
+    for i in range(DEPTH + 1 if len(joined) else 0):
+        grams = grams * 256 + joined[i : len(grams) + i]
+    owner = np.repeat(np.arange(len(pieces)), [len(p) - DEPTH for p in pieces])
+    return grams[np.arange(len(owner)) + owner * DEPTH], owner
 
 
-def _log_gamma(x: np.ndarray) -> np.ndarray:
+def _log_gamma(x: Column) -> Column:
     """Logarithm of the gamma function for x > 0, by Stirling's series from x + 6 on."""
     product = x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5)
     y = x + 6
-    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) - np.log(product)
+    return (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) - F.log(product)
+
+
+def count_grams(docs: DataFrame) -> DataFrame:
+    """gram and n: how often each byte follows the ``DEPTH`` bytes before it in the whole texts."""
+    bounded_batches(docs.sparkSession)
 
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = [bytes(DEPTH) + b" ".join(_tokens(t)) + END for t in batch["text"]]
+            found, n = np.unique(_grams(texts)[0], return_counts=True)
+            yield pd.DataFrame({"gram": found, "n": n})
+
+    return docs.select("text").mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
+
+def _decisions(grams: DataFrame) -> DataFrame:
+    """``grams`` with node and one (0 or 1) of each of their eight decisions.
+
+    A node's number is the gram down to the decided bit, which is set, and zeros."""
+    bits = grams.select("*", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("bit"))
+    return bits.select(
+        *grams.columns, F.expr("shiftleft(shiftright(gram, bit) | 1L, bit)").alias("node"), F.expr("shiftright(gram, bit) & 1L").alias("one")
+    )
 
-class ContextTrees:
-    """Weighted predictions from folded counts.
+
+def gram_scores(counts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """gram and score, the log10 probability of its last byte after the others, for each ``wanted`` gram.
 
     The Krichevsky-Trofimov estimate adds half a zero and half a one to the counts.  For
     predictions the added one is split as the next shorter context predicts, so a context
     seen once or never doesn't forget what shorter ones know."""
+    # Wanted grams without counts get nodes too; these change no other and predict as the next shorter context.
+    grams = counts.select("gram", "n").unionByName(wanted.select("gram", F.lit(0).cast("long").alias("n")))
+    nodes = _decisions(grams).groupBy("node").agg(F.sum(F.col("n") * F.col("one")).alias("ones"), F.sum("n").alias("total"))
+
+    def shorter(depth: int) -> Column:
+        return F.col("node").bitwiseAND(F.lit(256 ** (depth + 1) - 1))
+
+    levels: list[DataFrame] = []
+    for depth in range(DEPTH, -1, -1):
+        if levels:
+            nodes = levels[-1].groupBy(shorter(depth).alias("node")).agg(
+                F.sum("ones").alias("ones"), F.sum("total").alias("total"), F.sum("weighted").alias("below")
+            )
+        ones, total = F.col("ones").cast("double"), F.col("total").cast("double")
+        own = nodes.withColumn("own", _log_gamma(total - ones + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(total + 1) - math.log(math.pi))
+        both = F.greatest("own", "below") + F.log1p(F.exp(-F.abs(F.col("own") - F.col("below")))) - math.log(2) if levels else F.col("own")
+        weight = F.exp(F.col("own") - math.log(2) - F.col("weighted")) if levels else F.lit(1.0)
+        levels.append(written(own.withColumn("weighted", both).select("node", "ones", "total", "weighted", weight.alias("weight")), "context-nodes"))
+
+    # From the shortest context on: its estimate, the mix so far, and the share left to longer contexts.
+    before = None
+    for depth, level in enumerate(reversed(levels)):
+        if before is None:
+            joined = level.select("*", F.lit(0.5).alias("centre"), F.lit(0.0).alias("mixed"), F.lit(1.0).alias("rest"))
+        else:
+            joined = level.withColumn("parent", shorter(depth - 1)).join(before.withColumnRenamed("node", "parent"), "parent")
+        here = joined.withColumn("centre", (F.col("ones") + F.col("centre")) / (F.col("total") + 1))
+        before = here.select(
+            "node", "centre", (F.col("mixed") + F.col("rest") * F.col("weight") * F.col("centre")).alias("mixed"),
+            (F.col("rest") * (1 - F.col("weight"))).alias("rest"),
+        )
+    chance = F.when(F.col("one") == 1, F.col("mixed")).otherwise(1 - F.col("mixed"))
+    return _decisions(wanted.select("gram")).join(before, "node").groupBy("gram").agg(F.sum(F.log10(chance)).alias("score"))
 
-    def __init__(self, slot: np.ndarray, parent: np.ndarray, zeros: np.ndarray, ones: np.ndarray):
-        size = SLOTS * (DEPTH + 1)
-        self.ones, self.total, self.weight = (np.zeros(size, "f4") for _ in range(3))
-        estimate = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - math.log(math.pi)
-        below = np.zeros(size)
-        for depth in range(DEPTH, -1, -1):
-            mine = slot // SLOTS == depth
-            here, own = slot[mine], estimate[mine]
-            total = own if depth == DEPTH else np.logaddexp(own, below[here]) - math.log(2)
-            self.weight[here] = 1 if depth == DEPTH else np.exp(own - math.log(2) - total)
-            self.ones[here], self.total[here] = ones[mine], zeros[mine] + ones[mine]
-            if depth:
-                below += np.bincount(parent[mine], total, size)
-
-    def log10(self, grams: np.ndarray) -> np.ndarray:
-        """log10 probability of each gram's last byte after the others."""
-        result = np.zeros(len(grams))
-        for bit in range(7, -1, -1):
-            slots = [_slot(grams, depth, bit) for depth in range(DEPTH + 1)]
-            estimates, centre = [], np.full(len(grams), 0.5)
-            for s in slots:
-                centre = (self.ones[s] + centre) / (self.total[s] + 1)
-                estimates.append(centre)
-            mixed = centre
-            for s, estimate in zip(reversed(slots), reversed(estimates)):
-                w = self.weight[s]
-                mixed = w * estimate + (1 - w) * mixed
-            result += np.log10(np.where((grams >> np.uint64(bit)) & np.uint64(1), mixed, 1 - mixed))
-        return result
-
-
-def learn_contexts(docs: DataFrame) -> ContextTrees:
-    """Learn from the whole ``text`` of every row; NULL counts as empty."""
-    bounded_batches(docs.sparkSession)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _text_scores(texts: DataFrame, training: DataFrame) -> DataFrame:
+    """text_hash, score and n_bytes, summed over all rows with that text."""
+
+    def distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found, n = np.unique(_grams([_tokens(t) for t in batch["text"]])[0], return_counts=True)
-            yield pd.DataFrame({"gram": found.view("i8"), "n": n})
+            yield pd.DataFrame({"piece": list({p for t in batch["text"] for p in _pieces(t)})})
 
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            grams, n = batch["gram"].to_numpy("i8").view("u8"), batch["n"].to_numpy()
-            for depth in range(DEPTH + 1):
-                for bit in range(8):
-                    slot, first, at = np.unique(_slot(grams, depth, bit), return_index=True, return_inverse=True)
-                    is_one = (grams >> np.uint64(bit)) & np.uint64(1) == 1
-                    ones, both = np.bincount(at, n * is_one, len(slot)), np.bincount(at, n, len(slot))
-                    parent = _slot(grams[first], max(depth - 1, 0), bit)
-                    yield pd.DataFrame({"slot": slot, "parent": parent, "zeros": both - ones, "ones": ones})
-
-    grams = docs.select("text").mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    folded = grams.mapInPandas(fold, "slot int, parent int, zeros double, ones double")
-    # At most SLOTS rows for each depth, whatever the corpus holds.
-    table = folded.groupBy("slot").agg(F.min("parent").alias("parent"), F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
-    columns = table.toArrow()
-    return ContextTrees(*(columns[c].to_numpy() for c in ("slot", "parent", "zeros", "ones")))
+            grams, owner = _grams(list(batch["piece"]))
+            hashes = np.array([xxhash.xxh64_intdigest(p) for p in batch["piece"]], "u8").view("i8")
+            yield pd.DataFrame({"piece": hashes[owner], "gram": grams})
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for text_hash, text in zip(batch["text_hash"], batch["text"]):
+                found = Counter(_pieces(text))
+                hashes = np.array([xxhash.xxh64_intdigest(p) for p in found], "u8").view("i8")
+                yield pd.DataFrame({"text_hash": text_hash, "piece": hashes, "n": list(found.values())})
+
+    grams = written(texts.select("text").mapInPandas(distinct, "piece binary").distinct().mapInPandas(split, "piece long, gram long"), "text-pieces")
+    scores = gram_scores(count_grams(training), grams.select("gram").distinct())
+    pieces = written(grams.join(scores, "gram").groupBy("piece").agg(F.sum("score").alias("score"), F.count("*").alias("n_bytes")), "piece-scores")
+    return (
+        texts.mapInPandas(count, "text_hash long, piece long, n long").join(pieces, "piece").groupBy("text_hash")
+        .agg(F.sum(F.col("n") * F.col("score")).alias("score"), F.sum(F.col("n") * F.col("n_bytes")).alias("n_bytes"))
+    )
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -131,7 +159,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     log10 probability by context trees learned from ``training``; ``base_score`` that of
     smoothed single words, where the end is a word too.  NULL counts as empty.  Repeated
     rows each get their row; other columns are ignored; no documents give no rows."""
-    model = docs.sparkSession.sparkContext.broadcast(learn_contexts(training))
+    bounded_batches(docs.sparkSession)
 
     def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -140,14 +168,6 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 hashes = [xxhash.xxh64_intdigest(w) for w in found] + [xxhash.xxh64_intdigest(b"")]
                 yield pd.DataFrame({"text_hash": text_hash, "word": np.array(hashes, "u8").view("i8"), "n": [*found.values(), 1]})
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            grams, owner = _grams([_tokens(t) for t in batch.pop("text")])
-            found, at = np.unique(grams, return_inverse=True)
-            batch["score"] = np.bincount(owner, model.value.log10(found)[at], len(batch))
-            batch["bits_per_byte"] = -batch["score"] / math.log10(2) / np.bincount(owner, minlength=len(batch))
-            yield batch
-
     def hashed(df: DataFrame) -> DataFrame:
         text = F.coalesce("text", F.lit(""))
         return df.select(F.xxhash64(text).alias("text_hash"), text.alias("text"))
@@ -165,12 +185,13 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             F.sum("n").alias("n_tokens"), F.sum(F.when(c > 0, F.col("n")).otherwise(0)).alias("n_known"),
             F.sum(F.col("n") * F.log10(share)).alias("base_score"),
         )
-        .select("text_hash", (F.col("base_score") / F.col("copies")).alias("base_score"), *((F.col(x) / F.col("copies")).cast("long").alias(x) for x in ("n_tokens", "n_known")))
+        .select("text_hash", "copies", (F.col("base_score") / F.col("copies")).alias("base_score"), *((F.col(x) / F.col("copies")).cast("long").alias(x) for x in ("n_tokens", "n_known")))
     )
-    text = F.coalesce("text", F.lit(""))
-    scored = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), text.alias("text")).mapInPandas(
-        score, "doc_id long, text_hash long, score double, bits_per_byte double"
+    scored = _text_scores(hashed(docs), training).select(
+        "text_hash", F.col("score").alias("total_score"), (-F.col("score") / math.log10(2) / F.col("n_bytes")).alias("bits_per_byte")
     )
-    return scored.join(base, "text_hash").select(
-        "doc_id", "n_tokens", "n_known", F.lit(total["N"]).cast("long").alias("train_tokens"), "base_score", "score", "bits_per_byte"
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
+    return rows.join(base.join(scored, "text_hash"), "text_hash").select(
+        "doc_id", "n_tokens", "n_known", F.lit(total["N"]).cast("long").alias("train_tokens"), "base_score",
+        (F.col("total_score") / F.col("copies")).alias("score"), "bits_per_byte",
     )

@@ -1,6 +1,7 @@
 """Text operators on small invented rows, against plain Python."""
 
 import hashlib
+import math
 import random
 from collections import Counter
 
@@ -141,13 +142,51 @@ def test_toxic_pairs_of_terms_are_learned():
 
 def test_context_trees_give_probabilities_and_prefer_known_text(spark):
     docs = frame(spark, [(10, prose(1, 300)), (11, prose(2, 300)), *ODD])
-    model = context_trees.learn_contexts(docs)
-    after = np.uint64(int.from_bytes(prose(1, 300).encode()[:7]) * 256)
-    assert (10 ** model.log10(after + np.arange(256, dtype="u8"))).sum() == pytest.approx(1, abs=1e-6)
+    after = int.from_bytes(prose(1, 300).encode()[:5]) * 256
+    every_byte = spark.range(after, after + 256).toDF("gram")
+    scores = context_trees.gram_scores(context_trees.count_grams(docs), every_byte).collect()
+    assert len(scores) == 256 and sum(10**r.score for r in scores) == pytest.approx(1, abs=1e-6)
     found = {r.doc_id: r for r in context_trees.score_texts(frame(spark, [(1, prose(1, 300)), (2, prose(99, 300)), (3, None)]), docs).collect()}
     assert found[1].bits_per_byte < found[2].bits_per_byte and found[3].n_tokens == 1
 
 
+def plain_context_score(training: list[str], text: str) -> float:
+    """log10 probability of ``text`` by context trees in a dictionary."""
+    def paths(text: str):
+        data = bytes(5) + text.encode() + b"\xff"
+        for i in range(5, len(data)):
+            for bit in range(8):
+                yield data[i] >> bit & 1, [(data[i - d : i], data[i] >> (bit + 1), bit) for d in range(6)]
+
+    counts, below, weight, score = {}, Counter(), {}, 0.0
+    for one, path in (p for t in training for p in paths(t)):
+        for node in path:
+            counts.setdefault(node, [0, 0])[one] += 1
+    for node in sorted(counts, key=lambda n: -len(n[0])):
+        zeros, ones = counts[node]
+        own = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+        both = own if len(node[0]) == 5 else np.logaddexp(own, below[node]) - math.log(2)
+        weight[node] = 1 if len(node[0]) == 5 else math.exp(own - math.log(2) - both)
+        below[node[0][1:], node[1], node[2]] += both if node[0] else 0
+    for one, path in paths(text):
+        centre, mixed, rest = 0.5, 0.0, 1.0
+        for node in path:
+            zeros, ones = counts.get(node, (0, 0))
+            centre = (ones + centre) / (zeros + ones + 1)
+            mixed += rest * weight.get(node, 0) * centre
+            rest *= 1 - weight.get(node, 0)
+        mixed += rest * centre
+        score += math.log10(mixed if one else 1 - mixed)
+    return score
+
+
+def test_contexts_keep_their_own_counts(spark):
+    training = [prose(i, 400) for i in range(20)]
+    texts = [prose(1, 400), prose(77, 200), "zz 99 unseen", "", prose(77, 200)]
+    found = context_trees.score_texts(frame(spark, list(enumerate(texts))), frame(spark, list(enumerate(training)))).collect()
+    assert {r.doc_id: r.score for r in found} == pytest.approx({i: plain_context_score(training, t) for i, t in enumerate(texts)}, rel=1e-8)
+
+
 @pytest.mark.parametrize("operator", [
     near_duplicates.near_duplicates, near_duplicates.drop_near_duplicates, line_runs.drop_repeated_runs, repeated_bytes.remove_repeated_bytes,
 ])
