@@ -3,9 +3,9 @@
 A difference cover modulo 183 holds 14 residues such that for any two positions some
 shift below 183 moves both onto the cover.  So if two strings of 400 bytes are equal,
 so are the 218 bytes after two covered positions at the same place in them.  Only
-covered positions are named and sorted first; suffixes near a name that repeats are
-then compared by their first 400 bytes.  As only prefixes of that length matter, one
-round of names replaces the recursion of a full suffix sort.
+covered positions are named first, by a hash of those bytes; strings of 400 bytes near
+a name that repeats are then grouped by their own hash.  As only equality of prefixes
+of that length matters, no suffixes are sorted.
 """
 
 from __future__ import annotations
