@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import chat_snapshots, context_trees, decontamination, line_runs, near_duplicates, packing, repeated_bytes, top_products, toxicity, url_rules
+from tessera.llm import chat_snapshots, context_trees, decontamination, line_runs, near_duplicates, packing, repeated_bytes, source_mix, top_products, toxicity, url_rules
 
 # Example policy: host, path prefix, verdict.
 URL_POLICY = [
@@ -85,3 +85,10 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
     return context_trees.score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mix of all sources, weighted 3, 1, 2 in turn, takes of each document."""
+    return source_mix.mix_shares(_table(spark, root, "documents")).select(
+        F.col("doc_id").cast("long").alias("doc_id"), "size", "source_size", "target", "taken"
+    )
