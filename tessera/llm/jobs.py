@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import chat_snapshots, context_trees, decontamination, line_runs, near_duplicates, packing, repeated_bytes, source_mix, top_products, toxicity, url_rules
+from tessera.llm import chat_snapshots, collocations, context_trees, decontamination, line_runs, near_duplicates, packing, repeated_bytes, source_mix, top_products, toxicity, url_rules
 
 # Example policy: host, path prefix, verdict.
 URL_POLICY = [
@@ -92,3 +92,8 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     return source_mix.mix_shares(_table(spark, root, "documents")).select(
         F.col("doc_id").cast("long").alias("doc_id"), "size", "source_size", "target", "taken"
     )
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 most tightly bound phrases of two to four words in every language."""
+    return collocations.collocations(_table(spark, root, "documents"))
