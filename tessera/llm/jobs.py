@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import chat_snapshots, collocations, context_trees, decontamination, line_runs, near_duplicates, packing, repeated_bytes, source_mix, top_products, toxicity, url_rules
+from tessera.llm import chat_snapshots, collocations, context_trees, decontamination, line_runs, near_duplicates, packing, repeated_bytes, source_mix, token_alignment, top_products, toxicity, url_rules
 
 # Example policy: host, path prefix, verdict.
 URL_POLICY = [
@@ -97,3 +97,10 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The 2000 most tightly bound phrases of two to four words in every language."""
     return collocations.collocations(_table(spark, root, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two public tokenizers overlap in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    files = [os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return token_alignment.alignment_statistics(_table(spark, root, "documents"), *files)
