@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 
 from tessera.llm.common import bounded_batches, written
 
-WORDS_PER_BLOCK = 250_000  # different words that a task holds before it starts a new block
+WORDS_PER_BLOCK = 400_000  # different words that a task holds before it starts a new block
+WORDS_PER_TEXT = 500  # words encoded at a time
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Unicode white space.  A blank after any other character starts a word.
-SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-WORD_START = re.compile(f"(?<=[^{SPACE}])(?= )")
-ODD_BLANK = re.compile(f"(?:^|[{SPACE}]) | $")
+# Unicode white space but the blank.  A blank after any other character starts a word.
+SPACE = "\t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+WORD_START = re.compile(f"(?<=[^ {SPACE}])(?= )")
+SPACE_AND_BLANK = re.compile(f"[{SPACE}] ")
+ENDS_IN_SPACE = re.compile(f"(?:^|[ {SPACE}])\\Z")
 
 
 class ByteTokens:
@@ -53,8 +55,8 @@ class ByteTokens:
         self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=known, special_tokens={})
         self.bytes = {i: token for token, i in known.items()}
 
-    def encode(self, words: list[str]) -> list[list[int]]:
-        return [self.encoding.encode_ordinary(" " + w) for w in words]
+    def encode(self, text: str) -> list[int]:
+        return self.encoding.encode_ordinary(" " + text)
 
 
 class PieceTokens:
@@ -70,14 +72,13 @@ class PieceTokens:
             i: bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
         }
 
-    def encode(self, words: list[str]) -> list[list[int]]:
-        blank = [self.model.piece_to_id("▁")]  # the model gives an empty text no blank
-        return [ids if w else blank for w, ids in zip(words, self.model.encode(words, num_threads=1))]
+    def encode(self, text: str) -> list[int]:
+        return self.model.encode(text) if text else [self.model.piece_to_id("▁")]
 
 
 def split_words(text: str) -> list[str]:
     """The words of a blank and ``text``, each without the blank it starts with."""
-    if ODD_BLANK.search(text):
+    if text[:1] == " " or text[-1:] == " " or "  " in text or SPACE_AND_BLANK.search(text):
         return [w[1:] for w in WORD_START.split(" " + text)]
     return text.split(" ")
 
@@ -112,6 +113,7 @@ class Alignment:
         self.a, self.b = a, b
         self.a_text = np.array([[b"%d," % i, b"%d|" % i] for i in range(max(a.bytes) + 1)], object)
         self.b_text = np.array([[b"%d," % i, b"%d;" % i] for i in range(max(b.bytes) + 1)], object)
+        self.lengths = [np.array([len(side.bytes.get(i, b"")) for i in range(max(side.bytes) + 1)]) for side in (a, b)]
         self.clear()
 
     def clear(self) -> None:
@@ -120,24 +122,37 @@ class Alignment:
         self.sizes = [np.zeros((4, 0), "i8")]  # A tokens, B tokens, groups, links
         self.links = [np.zeros(0, "u4")]  # A id and B id in one number, word by word
 
-    def numbers(self, words: list[str]) -> np.ndarray:
-        new = [w for w in dict.fromkeys(words) if w not in self.number]
-        if new:
-            self._align(new)
-        return np.fromiter(map(self.number.__getitem__, words), "u4", len(words))
-
-    def _align(self, words: list[str]) -> None:
-        ids = [self.a.encode(words), self.b.encode(words)]
-        whole = [(" " + w).encode() for w in words]
-        right = np.ones(len(words), bool)
-        flat, first, ends = [], [], []
-        for side, tokens in zip(ids, (self.a.bytes, self.b.bytes)):
-            right &= [b"".join(map(tokens.__getitem__, t)) == w for t, w in zip(side, whole)]
-        for side, tokens in zip(ids, (self.a.bytes, self.b.bytes)):
-            side = [t if ok else [] for t, ok in zip(side, right)]
-            flat.append(np.array([i for t in side for i in t], "i8"))
-            first.append(np.concatenate([[0], np.cumsum([len(t) for t in side])]).astype("i8"))
-            ends.append(np.cumsum([len(tokens[i]) for i in flat[-1].tolist()], dtype="i8"))
+    def learn(self, texts: list[str | None]) -> None:
+        """Align all words of ``texts`` that are not known yet."""
+        words = {w for text in texts if text for w in split_words(text)} - self.number.keys()
+        # A blank after a word starts the next one, so many words can be encoded as one text.
+        alone = [[w] for w in words if ENDS_IN_SPACE.search(w)]
+        plain = list(words.difference(w for w, in alone))
+        todo = alone + [plain[i : i + WORDS_PER_TEXT] for i in range(0, len(plain), WORDS_PER_TEXT)]
+        right: list[str] = []
+        ids: tuple[list[int], list[int]] = ([], [])
+        while todo:
+            some = todo.pop()
+            text = " ".join(some)
+            a, b = self.a.encode(text), self.b.encode(text)
+            sides = [b"".join(map(side.bytes.__getitem__, found)) for side, found in ((self.a, a), (self.b, b))]
+            if sides[0] == sides[1] == (" " + text).encode():
+                right += some
+                ids[0].extend(a)
+                ids[1].extend(b)
+            elif len(some) > 1:
+                todo += [[w] for w in some]
+            else:
+                self.number[some[0]] = len(self.groups)
+                self.groups.append(None)
+                self.sizes.append(np.zeros((4, 1), "i8"))
+        if right:
+            self._align(right, [np.array(x, "i8") for x in ids])
+
+    def _align(self, words: list[str], flat: list[np.ndarray]) -> None:
+        starts = np.concatenate([[0], np.cumsum([len(w.encode()) + 1 for w in words])])
+        ends = [np.cumsum(length[ids]) for length, ids in zip(self.lengths, flat)]
+        first = [np.searchsorted(e, starts, "right") for e in ends]
         # Both sides cover the same bytes, so ends counted over all words are as good as ends in a word.
         a, b, cut = lockstep(*ends, *first)
         word = np.searchsorted(first[0], a, "right") - 1
@@ -155,18 +170,18 @@ class Alignment:
         texts, at = texts.tolist(), (first[0] + first[1]).tolist()
 
         self.number |= {w: len(self.groups) + i for i, w in enumerate(words)}
-        self.groups += [b"".join(texts[s:e])[:-1] if ok else None for s, e, ok in zip(at, at[1:], right.tolist())]
+        self.groups += [b"".join(texts[s:e])[:-1] for s, e in zip(at, at[1:])]
         n_groups, n_links = (np.bincount(x, minlength=len(words)) for x in (word[cut], word))
         self.sizes.append(np.stack([np.diff(first[0]), np.diff(first[1]), n_groups, n_links]))
         self.links.append(links)
 
     def text_groups(self, text: str | None) -> tuple[np.ndarray, bytes]:
-        """Word numbers and groups of a text; nothing if the tokens don't give it back."""
+        """Word numbers and groups of a learned text; nothing if the tokens don't give it back."""
         if text:
-            words = self.numbers(split_words(text))
-            groups = [self.groups[i] for i in words.tolist()]
+            words = list(map(self.number.__getitem__, split_words(text)))
+            groups = list(map(self.groups.__getitem__, words))
             if None not in groups:
-                return words, b";".join(groups)
+                return np.array(words, "u4"), b";".join(groups)
         return np.zeros(0, "u4"), b""
 
 
@@ -179,6 +194,7 @@ def token_groups(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str) ->
     def aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = Alignment(ByteTokens(byte_tokenizer), PieceTokens(piece_tokenizer))
         for batch in batches:
+            known.learn(batch["text"].tolist())
             batch["groups"] = np.array([known.text_groups(t)[1].decode() for t in batch.pop("text")], object)
             yield batch
             if len(known.groups) > WORDS_PER_BLOCK:
@@ -216,6 +232,7 @@ def _blocks(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str) -> DataF
             return pd.DataFrame(lists | {name: [values.tobytes()] for name, values in columns.items()})
 
         for batch in batches:
+            known.learn(batch["text"].tolist())
             for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
                 words, groups = known.text_groups(text)
                 doc_ids.append(None if doc_id is pd.NA else int(doc_id))
