@@ -6,12 +6,12 @@ import pytest
 
 from compare import diff_rows, duckdb_rows
 from tessera import jobs
-from tessera.plans import ingest, ratings, reports, segments, shop
+from tessera.plans import ingest, ratings, reports, segments, shop, shop_insights
 
 
 def _pairs():
     out = []
-    for module in (ratings, ingest, shop, segments, reports):
+    for module in (ratings, ingest, shop, segments, reports, shop_insights):
         for name in dir(module):
             m = re.fullmatch(r"([A-Z_]+)_SQL", name)
             if m and hasattr(jobs, m.group(1).lower()):
