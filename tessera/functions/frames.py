@@ -1,7 +1,7 @@
 """Frame lines and images: JSON typing, base64 and binary PPM checks.
 
-All checks are built-in expressions, so they run in the JVM; pixels are only
-touched by the operators in :mod:`tessera.operators.imaging`.
+Lines are parsed in Arrow batches; base64 and image sizes are checked by built-in
+expressions.  Pixels are only touched by :mod:`tessera.operators.imaging`.
 """
 
 from __future__ import annotations

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans import frames, ingest, ratings, reports, segments, shop, shop_load, shop_notebook
+from tessera.plans import frames, ingest, ratings, reports, segments, shop, shop_insights, shop_load, shop_notebook
 from tessera.streaming import frames as frame_streams
 from tessera.streaming import ratings as rating_streams
 from tessera.session import run_dir
@@ -305,7 +305,7 @@ def pack_frames(spark: SparkSession, root: str) -> DataFrame:
 
 def background_removal_batch(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "background_removal_batch")
-    return frames.background_removal_batch(read_table(spark, root, "frame_lines"), out)
+    return frames.background_removal_batch(read_table(spark, root, "frame_lines"), out).select(*frames.STATUS_COLUMNS)
 
 
 # Whole report jobs over raw text lines ---------------------------------------
@@ -363,6 +363,18 @@ def shop_analysis_notebook(spark: SparkSession, root: str) -> DataFrame:
     return shop_notebook.shop_analysis_notebook(*_t(spark, root, *SHOP_TABLES), run_dir(spark, "shop_analysis_notebook"))
 
 
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return shop_insights.customer_retention(*_t(spark, root, "purchases"))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return shop_insights.products_bought_together(*_t(spark, root, "order_lines"))
+
+
+def complaint_words(spark: SparkSession, root: str) -> DataFrame:
+    return shop_insights.complaint_words(*_t(spark, root, "reviews"))
+
+
 # Streaming jobs ---------------------------------------------------------------
 
 def rating_lines_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -385,3 +397,10 @@ def frame_parse_stream(spark: SparkSession, root: str) -> DataFrame:
 def background_removal_stream(spark: SparkSession, root: str) -> DataFrame:
     source, glob = stream_source(spark, root, "frame_lines")
     return frame_streams.background_removal_stream(spark, source, run_dir(spark, "background_removal_stream"), glob=glob)
+
+
+def camera_folder_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Packs the image folder into text files of frame lines and streams these."""
+    out = run_dir(spark, "camera_folder_stream")
+    frames.pack_frames(*_t(spark, root, "image_files")).select("line").write.text(f"{out}/lines")
+    return frame_streams.camera_text_stream(spark, f"{out}/lines", f"{out}/stream")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tessera.functions.frames import frame_fields, with_json_object
 from tessera.operators.imaging import BrightnessSegmenter, PpmCodec, SegmenterFactory
 from tessera.operators.sinks import MANIFEST_SCHEMA
-from tessera.plans.frames import STATUS_COLUMNS, remove_background, write_images
+from tessera.plans.frames import STATUS_COLUMNS, remove_background, removed_frames, with_write_errors, write_images
 from tessera.sources.tables import TABLE_SCHEMAS
 from tessera.streaming.common import ensure_table, parquet_stream, read_batches, run_stream, write_batch
 
@@ -18,6 +18,9 @@ FRAME_QUARANTINE_SCHEMA = "seq bigint, value string"
 STATUS_SCHEMA = "seq bigint, frame_id bigint, status string, error string, output_name string"
 RESULT_SCHEMA = STATUS_SCHEMA + ", filename string, image binary"
 BATCH_LOG_SCHEMA = "status string, n bigint"
+CAMERA_SCHEMA = (
+    "frame_id bigint, filename string, status string, error string, output_name string, kept_pixels bigint, pixel_sum bigint"
+)
 
 
 def frame_parse_stream(
@@ -78,10 +81,46 @@ def background_removal_stream(
         written = spark.read.parquet(f"{results_table}/batch_id={batch_id}")
         previous = read_batches(spark, manifest, MANIFEST_SCHEMA, before=batch_id)
         write_batch(write_images(written, f"{out_dir}/images", previous), manifest, batch_id)
-        write_batch(written.select(*STATUS_COLUMNS), status_table, batch_id)
-        write_batch(written.groupBy("status").agg(F.count("*").alias("n")), batch_log, batch_id)
+        statuses = with_write_errors(written, spark.read.parquet(f"{manifest}/batch_id={batch_id}"))
+        write_batch(statuses.select(*STATUS_COLUMNS), status_table, batch_id)
+        write_batch(statuses.groupBy("status").agg(F.count("*").alias("n")), batch_log, batch_id)
 
     query = run_stream(lines, handle, f"{out_dir}/checkpoint", available_now=available_now)
     if available_now:
         query.awaitTermination()
     return read_batches(spark, status_table, STATUS_SCHEMA).drop("batch_id")
+
+
+def camera_text_stream(
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    segmenter_factory: SegmenterFactory = BrightnessSegmenter,
+    codec=PpmCodec,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> DataFrame:
+    """Raw frame lines in the text files of ``source`` to background-removed images.
+
+    Returns the status table ``out_dir/status``, one row per line.  Images go to ``out_dir/images``; one that can't
+    be segmented or written gives an 'Error' row, and the others still finish.  Text lines carry no
+    number, so of frames with one output name the last micro-batch wins; no batch reads earlier ones."""
+    status_table, results_table, manifest = f"{out_dir}/status", f"{out_dir}/results", f"{out_dir}/manifest"
+    ensure_table(spark, status_table, CAMERA_SCHEMA)
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.select(F.monotonically_increasing_id().alias("seq"), "value")
+        write_batch(removed_frames(lines, segmenter_factory, codec), results_table, batch_id)
+        written = spark.read.parquet(f"{results_table}/batch_id={batch_id}")
+        write_batch(write_images(written, f"{out_dir}/images"), manifest, batch_id)
+        statuses = with_write_errors(written, spark.read.parquet(f"{manifest}/batch_id={batch_id}"))
+        columns = ["frame_id", "filename", "status", "error", "output_name", "kept_pixels", "pixel_sum"]
+        write_batch(statuses.select(*columns), status_table, batch_id)
+
+    query = run_stream(reader.text(source), handle, f"{out_dir}/checkpoint", available_now=available_now)
+    if available_now:
+        query.awaitTermination()
+    return read_batches(spark, status_table, CAMERA_SCHEMA).drop("batch_id")
