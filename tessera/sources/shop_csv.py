@@ -44,7 +44,7 @@ EXPORT_COLUMNS = {
 }
 
 
-def _canonical_types(table: str) -> dict[str, str]:
+def canonical_types(table: str) -> dict[str, str]:
     out = {}
     for part in re.split(r",(?![^()]*\))", TABLE_SCHEMAS[table]):
         name, typ = part.strip().split(" ", 1)
@@ -61,7 +61,7 @@ def read_shop_export(spark: SparkSession, path: str, table: str, sep: str = ";")
     present = set(raw.columns)
     by_target = {target: source for source, target in EXPORT_COLUMNS[table].items()}
     cols = []
-    for name, typ in _canonical_types(table).items():
+    for name, typ in canonical_types(table).items():
         source = by_target.get(name)
         if source in present:
             cols.append(F.col(f"`{source}`").try_cast(typ).alias(name))
