@@ -14,13 +14,15 @@ lines in order plus the counts of rows left out.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.cohorts import AGE_GROUPS
 from tessera.functions.numeric import fixed
+from tessera.operators.selection import rows_where
 from tessera.operators.sinks import write_report
 from tessera.plans import ingest, ratings
+from tessera.sources.text import read_text_lines
 
 BEST_SUFFIX = " among movies with at least {n} ratings."
 
@@ -204,6 +206,52 @@ def write_report_job(report: DataFrame, lines: DataFrame, key: str, out_dir: str
     return written
 
 
+def all_reports(r: DataFrame, m: DataFrame, u: DataFrame, o: DataFrame, min_ratings: int = 5) -> dict[str, tuple[DataFrame, str]]:
+    """The six tabbed reports over typed ratings, movies, users and occupations, each with its key column."""
+    best = best_movie_line(ratings.top_rated_movie(r, m, min_ratings), "tabbed", min_ratings)
+    return {
+        "movie": (movie_lines(ratings.movie_rating_stats(r, m)).unionByName(best), "movie_id"),
+        "genre": (genre_lines(ratings.genre_rating_stats(r, m)), "genre"),
+        "gender": (gender_lines(ratings.movie_rating_by_gender(r, u, m)), "movie_id"),
+        "age_group": (age_group_lines(ratings.movie_rating_by_age_group(r, u, m)), "movie_id"),
+        "occupation": (occupation_lines(ratings.occupation_rating_stats(r, u, o)), "occupation_id"),
+        "year": (yearly_lines(ratings.yearly_rating_stats(r)), "year"),
+    }
+
+
+def reports_from_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """All six reports from one scan of the raw text files below ``folder``.
+
+    ``folder`` holds ``ratings/``, ``movies/``, ``users/`` and ``occupation.txt``.  The typed tables are written
+    to ``out_dir/typed``, each report as text in its own order to ``out_dir/<report>``, and the rejected
+    rating lines, counted by reason while the ratings are written, to ``out_dir/rejected``.
+    Returns report, item (the key as text, NULL for a summary) and line."""
+    read_text_lines(spark, folder, base=folder).write.parquet(f"{out_dir}/lines")
+    lines = spark.read.parquet(f"{out_dir}/lines")
+    seen = Observation("rating lines")
+    outcomes = ingest.rating_line_outcomes(lines).observe(
+        seen, *[F.count_if(F.col("outcome") == reason).alias(reason) for reason in ingest.REJECT_REASONS]
+    )
+    tables = [
+        ("ratings", rows_where(outcomes, F.col("outcome") == "ok", ingest.ACCEPTED_COLUMNS)),
+        ("movies", ingest.parse_movie_lines(lines)),
+        ("users", ingest.parse_user_lines(lines)),
+        ("occupations", ingest.parse_occupation_lines(lines)),
+    ]
+    for name, df in tables:
+        df.write.parquet(f"{out_dir}/typed/{name}")
+    rejected = [(reason, seen.get[reason]) for reason in ingest.REJECT_REASONS]
+    spark.createDataFrame(rejected, "reason string, n bigint").write.parquet(f"{out_dir}/rejected")
+    result = None
+    for name, (report, key) in all_reports(*[spark.read.parquet(f"{out_dir}/typed/{name}") for name, _ in tables]).items():
+        report.write.parquet(f"{out_dir}/reports/{name}")
+        report = spark.read.parquet(f"{out_dir}/reports/{name}")
+        write_report(report, f"{out_dir}/{name}", key)
+        rows = report.select(F.lit(name).alias("report"), _s(key).alias("item"), "line")
+        result = rows if result is None else result.unionByName(rows)
+    return result
+
+
 # Checking SQL (DuckDB) over the text_lines view ---------------------------------
 # A mean prints from its shortest decimal text, rounded half away from zero.
 
