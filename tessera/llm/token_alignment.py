@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.common import bounded_batches, written
 
-WORDS_PER_BLOCK = 400_000  # different words that a task holds before it starts a new block
+WORDS_PER_BLOCK = 150_000  # different words that a task holds before it starts a new block
 WORDS_PER_TEXT = 500  # words encoded at a time
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Unicode white space but the blank.  A blank after any other character starts a word.
@@ -130,7 +130,7 @@ class Alignment:
         plain = list(words.difference(w for w, in alone))
         todo = alone + [plain[i : i + WORDS_PER_TEXT] for i in range(0, len(plain), WORDS_PER_TEXT)]
         right: list[str] = []
-        ids: tuple[list[int], list[int]] = ([], [])
+        ids: tuple[list[np.ndarray], list[np.ndarray]] = ([], [])
         while todo:
             some = todo.pop()
             text = " ".join(some)
@@ -138,8 +138,8 @@ class Alignment:
             sides = [b"".join(map(side.bytes.__getitem__, found)) for side, found in ((self.a, a), (self.b, b))]
             if sides[0] == sides[1] == (" " + text).encode():
                 right += some
-                ids[0].extend(a)
-                ids[1].extend(b)
+                ids[0].append(np.array(a, "i4"))
+                ids[1].append(np.array(b, "i4"))
             elif len(some) > 1:
                 todo += [[w] for w in some]
             else:
@@ -147,7 +147,7 @@ class Alignment:
                 self.groups.append(None)
                 self.sizes.append(np.zeros((4, 1), "i8"))
         if right:
-            self._align(right, [np.array(x, "i8") for x in ids])
+            self._align(right, [np.concatenate(x) for x in ids])
 
     def _align(self, words: list[str], flat: list[np.ndarray]) -> None:
         starts = np.concatenate([[0], np.cumsum([len(w.encode()) + 1 for w in words])])
@@ -157,7 +157,7 @@ class Alignment:
         a, b, cut = lockstep(*ends, *first)
         word = np.searchsorted(first[0], a, "right") - 1
         order = np.lexsort((b, a))
-        links = (flat[0][a] << 15 | flat[1][b]).astype("u4")[order]
+        links = (flat[0][a].astype("i8") << 15 | flat[1][b]).astype("u4")[order]
 
         a_last, b_last = np.zeros(len(flat[0]), bool), np.zeros(len(flat[1]), bool)
         a_last[a[cut]] = b_last[b[cut]] = True
