@@ -16,13 +16,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import bounded_batches
-from tessera.session import run_dir
+from tessera.llm.common import bounded_batches, written
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 BASE = 0x9E3779B97F4A7C15
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 # Upper case becomes lower case, a tab a blank, and whatever ends a piece a line feed.
@@ -30,32 +30,29 @@ NORMAL = bytes(10 if b in PIECE_ENDS else 32 if b == 9 else b + 32 if 65 <= b <=
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
-    """Normalised texts of one language per row: block, lang, text (bytes), n_words, n_bytes."""
+    """Normalised texts of one language per row: block, lang, text (compressed), n_words, n_bytes."""
 
     def gathered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: dict[str, list[bytes]] = {}
-        size = 0
+        size: dict[str, int] = {}
 
-        def flush() -> pd.DataFrame:
-            texts = [b"\n".join(held[lang]) for lang in held]
-            n_words = [len(word_bounds(t)[0]) for t in texts]
-            return pd.DataFrame({"lang": list(held), "text": texts, "n_words": n_words, "n_bytes": [len(t) for t in texts]})
+        def block(lang: str) -> pd.DataFrame:
+            text = b"\n".join(held.pop(lang))
+            del size[lang]
+            return pd.DataFrame({"lang": [lang], "text": [zstandard.compress(text)], "n_words": len(word_bounds(text)[0]), "n_bytes": len(text)})
 
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
                 held.setdefault(lang, []).append(text.encode().translate(NORMAL))
-                size += len(text)
-                if size >= BLOCK_BYTES:
-                    yield flush()
-                    held, size = {}, 0
-        if held:
-            yield flush()
+                size[lang] = size.get(lang, 0) + len(held[lang][-1]) + 1
+                if size[lang] >= BLOCK_BYTES or sum(size.values()) >= 4 * BLOCK_BYTES:
+                    yield block(max(size, key=size.get))
+        for lang in list(held):
+            yield block(lang)
 
     texts = docs.where("text IS NOT NULL").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     blocks = texts.mapInPandas(gathered, "lang string, text binary, n_words long, n_bytes long")
-    path = run_dir(docs.sparkSession, "phrase-blocks")
-    blocks.withColumn("block", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return written(blocks.withColumn("block", F.monotonically_increasing_id()), "phrase-blocks")
 
 
 def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -122,15 +119,17 @@ def frequent_fingerprints(blocks: DataFrame, longest: int, least: int) -> DataFr
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for block, lang, text in zip(batch["block"], batch["lang"], batch["text"]):
-                words = Words(text, lang)
-                found = [words.fingerprints(words.phrases(n), n) for n in range(1, longest + 1)]
-                keys, counts = np.unique(np.concatenate(found), return_counts=True)
-                slots, first = np.unique(((keys >> np.uint64(32)) * n_slots) >> np.uint64(32), return_index=True)
-                ends = np.append(first[1:], len(keys))
-                yield pd.DataFrame({
-                    "slot": slots.astype("i8"), "block": block, "keys": [packed(keys[a:b]) for a, b in zip(first, ends)],
-                    "counts": [counts[a:b].astype("u4").tobytes() for a, b in zip(first, ends)],
-                })
+                words = Words(zstandard.decompress(text), lang)
+                for n in range(1, longest + 1):
+                    keys, counts = np.unique(words.fingerprints(words.phrases(n), n), return_counts=True)
+                    slots, first = np.unique(((keys >> np.uint64(32)) * n_slots) >> np.uint64(32), return_index=True)
+                    ends = np.append(first[1:], len(keys))
+                    yield pd.DataFrame({
+                        "slot": slots.astype("i8"), "block": block, "keys": [packed(keys[a:b]) for a, b in zip(first, ends)],
+                        "counts": [counts[a:b].astype("u4").tobytes() for a, b in zip(first, ends)],
+                    })
+                del words, keys, counts
+                pa.default_memory_pool().release_unused()
 
     def frequent(slot: pd.DataFrame) -> pd.DataFrame:
         parts = [unpacked(k) for k in slot["keys"]]
@@ -156,7 +155,7 @@ def _phrase_counts(blocks: DataFrame, longest: int, least: int) -> DataFrame:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, text, parts in zip(batch["lang"], batch["text"], batch["wanted"]):
-                words, keys = Words(text, lang), np.sort(np.concatenate([unpacked(p) for p in parts]))
+                words, keys = Words(zstandard.decompress(text), lang), np.sort(np.concatenate([unpacked(p) for p in parts]))
                 hit = np.ones(len(words.codes) + 1, bool)
                 for n in range(1, longest + 1):
                     # A frequent phrase starts and ends with frequent shorter ones.
@@ -196,9 +195,7 @@ def collocations(docs: DataFrame, longest: int = 4, least: int = 30, top: int =
     then to the first in byte order."""
     bounded_batches(docs.sparkSession)
     blocks = text_blocks(docs)
-    path = run_dir(docs.sparkSession, "phrases")
-    _phrase_counts(blocks, longest, least).write.parquet(path)
-    found = docs.sparkSession.read.parquet(path)
+    found = written(_phrase_counts(blocks, longest, least), "phrases")
     words, size = F.split("phrase", " "), F.col("n_words")
     part = lambda start, length: F.array_join(F.slice(words, start, length), " ")
 
