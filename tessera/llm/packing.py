@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 
 from tessera.llm.common import bounded_batches, written
 
-# Words whose ids a worker remembers; beyond that it starts afresh.
+# Words whose ids a worker remembers; beyond that it keeps those of the current batch.
 CACHED_WORDS = 500_000
+WORDS_PER_TEXT = 1000
+MARK = "|"
 
 
 class WordIds:
@@ -38,18 +40,25 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        (self.mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [text.encode().split() for text in texts]
         new = list({w for ws in words for w in ws if w not in self.known})
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {}
-            new = list({w for ws in words for w in ws})
-        for i in range(0, len(new), 20_000):
-            some = new[i : i + 20_000]
-            for word, encoded in zip(some, self.tokenizer.encode_batch([w.decode() for w in some], add_special_tokens=False)):
-                self.known[word] = np.array(encoded.ids, "<u4").tobytes()
+            self.known = {w: self.known[w] for ws in words for w in ws if w in self.known}
+        # Many words are encoded as one text, with a mark between them that none of them holds.
+        mark = MARK.encode()
+        texts = [[w] for w in new if mark in w]
+        plain = [w for w in new if mark not in w]
+        texts += [plain[i : i + WORDS_PER_TEXT] for i in range(0, len(plain), WORDS_PER_TEXT)]
+        for some in texts:
+            ids = np.array(self.tokenizer.encode(f" {MARK} ".join([w.decode() for w in some]), add_special_tokens=False).ids, "<u4")
+            data = ids.tobytes()
+            ends = np.flatnonzero(ids == self.mark).tolist() if len(some) > 1 else []
+            for word, start, end in zip(some, [0, *[e + 1 for e in ends]], [*ends, len(ids)], strict=True):
+                self.known[word] = data[4 * start : 4 * end]
         return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
 
 
