@@ -81,6 +81,7 @@ def _described(docs: DataFrame, size: int) -> DataFrame:
             out = pd.DataFrame(rows, columns=["n_shingles", "digest", "signature"])
             out.insert(0, "doc_id", batch["doc_id"].array)
             yield out
+        _word_hash.cache_clear()  # the worker goes on to other tasks
 
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
         describe, "doc_id long, n_shingles long, digest binary, signature binary"

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -117,8 +118,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> Fa
     # The chosen rows are at most ``sample``, whatever the corpus holds.
     rows = (
         docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "toxic", hashed("text").alias("ids")).toPandas()
-        .sort_values(["doc_id", "ids"]).drop_duplicates("doc_id")
+        .select("doc_id", "toxic", hashed("text").alias("ids"))
+        .groupBy("doc_id", "toxic").agg(F.min("ids").alias("ids")).toPandas().sort_values("doc_id")
     )
     return fit([np.frombuffer(x, "<i4") for x in rows["ids"]], rows["toxic"].to_numpy("f8"))
 
@@ -129,7 +130,9 @@ def toxicity(docs: DataFrame, model: FactorizationMachine, text_col: str = "text
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: shared.value.score(terms(t))).astype("f8")
+    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield texts.map(lambda t: shared.value.score(terms(t))).astype("f8")
+        _known.clear()  # the worker goes on to other tasks
 
     return scored(F.coalesce(docs[text_col], F.lit("")))
