@@ -38,7 +38,8 @@ def template(words: Column) -> Column:
 
 
 def _windows(texts: DataFrame, keys: list[str], lengths: list[int]) -> DataFrame:
-    """``keys``, n (words of the text), reading, length, at, hash and words of every window of ``lengths``.
+    """``keys``, n (words of the text), reading, length, at, hash, words and n_plain (words that are no
+    placeholders) of every window of ``lengths``.
 
     A text without a window of some length gives a row for it where ``at`` is NULL."""
     name, number, unit = (F.xxhash64(F.lit(f"<{kind}>")) for kind in ("name", "number", "unit"))
@@ -76,29 +77,32 @@ def _windows(texts: DataFrame, keys: list[str], lengths: list[int]) -> DataFrame
     # A function with a lambda here would keep this step out of the compiled loop and copy the whole text for each window.
     words = F.array(*(F.replace(F.get("raw", F.col("at") + i), mark, F.lit("")) for i in range(lengths[-1])))
     words = F.slice(words, 1, F.col("length")) if len(lengths) > 1 else words
-    return placed.select(*keys, F.size("shape").alias("n"), "reading", "length", "at", hashed.alias("hash"), words.alias("words"))
+    n_plain = F.size(F.filter(F.slice("shape", F.col("at") + 1, F.col("length")), lambda w: ~w.isin(name, number, unit)))
+    return placed.select(
+        *keys, F.size("shape").alias("n"), "reading", "length", "at", hashed.alias("hash"), words.alias("words"), n_plain.alias("n_plain")
+    )
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> DataFrame:
     """doc_id, text_hash, item_id and matched_words of documents that hold a question.
 
     At least ``share`` of the question's words must lie in matching windows of one
-    alignment.  Questions of fewer than eight words must match as a whole, and word for
-    word if fewer than two of their words are no placeholders.  NULL or empty texts match
+    alignment.  Questions of fewer than eight words must match as a whole.  A window or question
+    with fewer than two words that are no placeholders must match word for word.  NULL or empty texts match
     nothing.  Repeated rows are reported once; rows with a NULL doc_id are reported
     with it.  Other columns are ignored."""
     questions = benchmark.select("item_id", "text").where(F.length(plain_words(F.col("text"))) > 0).distinct()
     length = F.least(F.size(F.split(plain_words(F.col("text")), " ")), F.lit(WORDS))
     lengths = sorted(r[0] for r in questions.select(length).distinct().collect()) or [WORDS]
     items = _windows(questions, ["item_id"], lengths).where((F.col("length") == F.least("n", F.lit(WORDS))) & F.col("at").isNotNull()).select(
-        "item_id", F.col("n").alias("item_words"), F.col("at").alias("item_at"), "hash", F.col("words").alias("item_slots")
+        "item_id", F.col("n").alias("item_words"), F.col("at").alias("item_at"), "hash", F.col("words").alias("item_slots"), "n_plain"
     )
     if items.count() <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
-    found = _windows(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"), ["doc_id", "text_hash"], lengths)
+    found = _windows(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"), ["doc_id", "text_hash"], lengths).drop("n_plain")
     pairs = F.arrays_zip(F.col("words").alias("d"), F.col("item_slots").alias("q"))
     aligned = (
-        found.join(items, "hash")
+        found.join(items, "hash").where((F.col("n_plain") >= 2) | (F.col("words") == F.col("item_slots")))
         .groupBy("doc_id", "text_hash", "item_id", "item_words", "reading", "length", (F.col("at") - F.col("item_at")).alias("offset"))
         .agg(F.collect_set("at").alias("at"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("slots"))
     )

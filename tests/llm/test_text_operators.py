@@ -96,6 +96,12 @@ def test_names_at_sentence_starts_may_differ(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(10, 1), (12, 1)}
 
 
+def test_rows_of_other_numbers_are_no_question(spark):
+    benchmark = spark.createDataFrame([(1, "1 2 4 8 16 32 64 128 what comes next")], "item_id long, text string")
+    rows = [(10, "17 23 99 4 61 5 72 38"), (11, "So 1 2 4 8 16 32 64 128 what comes next"), *ODD]
+    assert [r.doc_id for r in decontamination.benchmark_matches(frame(spark, rows), benchmark).collect()] == [11]
+
+
 def test_repeated_bytes_match_a_plain_count(spark):
     shared = prose(7, 200)
     rows = [(10, "é" + shared + prose(8, 90)), (11, prose(9, 77) + shared[13:900] + "x"), (12, "ab" * 400), *ODD]
