@@ -40,10 +40,10 @@ class BallTree:
         half = len(rows) // 2
         return centre, radius, rows, (self._node(rows[order[:half]]), self._node(rows[order[half:]]))
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The k best (ids, scores) of each query; ``least``: scores that k vectors elsewhere reach."""
-        best_ids = np.full((len(ids), k), np.iinfo("i8").max)
-        best = np.full((len(ids), k), -np.inf)
+    def search(self, queries: np.ndarray, k: int, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The k best (rows, scores) of each query; ``least``: scores that k vectors elsewhere reach."""
+        best_rows = np.zeros((len(queries), k), "i8")
+        best = np.full((len(queries), k), -np.inf)
         norms = np.sqrt((queries**2).sum(1))
 
         def bound(node: tuple, active: np.ndarray) -> np.ndarray:
@@ -59,16 +59,15 @@ class BallTree:
                     visit(child, active)
                 return
             scores = queries[active] @ self.vectors[node[2]].T
-            scores[ids[active, None] == self.ids[node[2]]] = -np.inf
             better = scores.max(1) >= np.maximum(best[active, -1], least[active])
             active, scores = active[better], scores[better]
             all_scores = np.hstack([best[active], scores])
-            all_ids = np.hstack([best_ids[active], np.broadcast_to(self.ids[node[2]], scores.shape)])
-            top = np.lexsort((all_ids, -all_scores), axis=-1)[:, :k]
-            best[active], best_ids[active] = (np.take_along_axis(x, top, 1) for x in (all_scores, all_ids))
+            all_rows = np.hstack([best_rows[active], np.broadcast_to(node[2], scores.shape)])
+            top = np.lexsort((self.ids[all_rows], -all_scores), axis=-1)[:, :k]
+            best[active], best_rows[active] = (np.take_along_axis(x, top, 1) for x in (all_scores, all_rows))
 
-        visit(self.root, np.arange(len(ids)))
-        return best_ids, best
+        visit(self.root, np.arange(len(queries)))
+        return best_rows, best
 
 
 def _blocks(vectors: DataFrame, size: int) -> DataFrame:
@@ -97,14 +96,15 @@ def _blocks(vectors: DataFrame, size: int) -> DataFrame:
 def top_products(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     """query_id, rank (from 1), vec_id and score of the k best vectors for each query.
 
-    Both inputs have ``id`` (long) and ``vector`` (array<double>).  A query is not its own
-    candidate (same id).  Ties go to the smaller id; with fewer than k candidates all are
-    returned.  NULL ids, NULL or empty vectors and vectors with NULL or non-finite
+    Both inputs have ``id`` (long) and ``vector`` (array<double>).  A query's own row, one
+    with its id and vector, is no candidate; other rows with its id are.  Ties go to the
+    smaller id; with fewer than k candidates all are returned.  NULL ids, NULL or empty vectors and vectors with NULL or non-finite
     components take no part; vectors of different lengths don't meet.  A repeated row is
-    a candidate each time.  Empty inputs give no rows."""
+    a candidate each time, and a repeated query has its own k answers each time.  Empty inputs give no rows."""
     bounded_batches(vectors.sparkSession)
     trees = written(_blocks(vectors.select("id", "vector"), BLOCK), "vector-blocks")
-    asked = written(_blocks(queries.select("id", "vector"), QUERIES), "query-blocks")
+    asked = written(_blocks(queries.select("id", "vector"), QUERIES).withColumn("block", F.monotonically_increasing_id()), "query-blocks")
+    wanted = k + 1  # one may be the query's own row
 
     def arrays(ids: bytes, values: bytes) -> tuple[np.ndarray, np.ndarray]:
         found = np.frombuffer(ids, "i8")
@@ -113,29 +113,37 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFra
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last, tree = None, None
         for batch in batches:
-            for ids, values, q_ids, q_values, least in batch.itertuples(index=False):
+            for ids, values, q_ids, q_values, block, least in batch.itertuples(index=False):
                 q, x = arrays(q_ids, q_values)
                 if ids != last:
                     last, tree = ids, BallTree(*arrays(ids, values))
                 if tree.vectors.shape[1] != x.shape[1]:
                     continue
-                found, scores = tree.search(q, x, k, np.frombuffer(least, "f8") if least else np.full(len(q), -np.inf))
-                real = scores > -np.inf
-                yield pd.DataFrame({"query_id": np.repeat(q, real.sum(1)), "vec_id": found[real], "score": scores[real]})
+                rows, scores = tree.search(x, wanted, np.frombuffer(least, "f8"))
+                at, rank = np.nonzero(scores > -np.inf)
+                rows = rows[at, rank]
+                own = tree.ids[rows] == q[at]
+                own[own] = (tree.vectors[rows[own]] == x[at[own]]).all(1)
+                yield pd.DataFrame({"block": block, "at": at, "query_id": q[at], "vec_id": tree.ids[rows], "score": scores[at, rank], "own": own})
 
     def first_scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for ids, values, q_ids, q_values in batch.itertuples(index=False):
+            for ids, values, q_ids, q_values, block in batch.itertuples(index=False):
                 (q, x), tree = arrays(q_ids, q_values), BallTree(*arrays(ids, values))
                 least = np.full(len(q), -np.inf)
                 if tree.vectors.shape[1] == x.shape[1]:
-                    least = tree.search(q, x, k, least)[1][:, -1]
-                yield pd.DataFrame({"q_ids": [q_ids], "q_vectors": [q_values], "least": [least.tobytes()]})
+                    least = tree.search(x, wanted, least)[1][:, -1]
+                yield pd.DataFrame({"q_ids": [q_ids], "q_vectors": [q_values], "block": [block], "least": [least.tobytes()]})
 
-    blocks = asked.toDF("q_ids", "q_vectors")
+    blocks = asked.toDF("q_ids", "q_vectors", "block")
     # One block of at most BLOCK vectors goes to all queries.
-    started = written(trees.limit(1).crossJoin(blocks).mapInPandas(first_scores, "q_ids binary, q_vectors binary, least binary"), "query-blocks")
+    started = written(trees.limit(1).crossJoin(blocks).mapInPandas(first_scores, "q_ids binary, q_vectors binary, block long, least binary"), "query-blocks")
     # Whole blocks meet here, not rows: each vector must be bounded against each query.
-    found = trees.crossJoin(started).mapInPandas(search, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    found = trees.crossJoin(started).mapInPandas(search, "block long, at long, query_id long, vec_id long, score double, own boolean")
+    query = Window.partitionBy("block", "at")
+    best = found.withColumn("rank", F.row_number().over(query.orderBy(F.desc("score"), "vec_id"))).where(F.col("rank") <= wanted)
+    # Of copies of the query's row one is its own; those after it move up.
+    own_rank = F.coalesce(F.min(F.when(F.col("own"), F.col("rank"))).over(query), F.lit(wanted + 1))
+    others = best.withColumn("own_rank", own_rank).where("rank <> own_rank")
+    rank = F.col("rank") - (F.col("rank") > F.col("own_rank")).cast("int")
+    return others.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
