@@ -7,9 +7,13 @@ The wanted similarity decides how long the chunks are and in how many values a p
 may differ before it is ruled out, so that pairs at just that similarity are missed
 less than once in ten thousand times.
 
-Documents with equal sets are one node.  Each key first links its documents to the
-smallest one only; pairs within a key are compared only where that left them in
-different groups.  Every link is confirmed on the full sets.
+Documents with equal sets are one node.  Each node is first compared with the most
+central node among those it shares a key with, then the nodes of a key with the most
+central one there.  That joins nearly all of a large group at a cost in proportion to
+its size.  Where a key still holds several groups, a node can only be linked with
+another group by shingles that occur in other groups too; nodes with too few of them
+are done, and the pairs among the rest are compared.  Every link is confirmed on the
+full sets.
 """
 
 from __future__ import annotations
@@ -142,13 +146,19 @@ def _close(pairs: DataFrame, nodes: DataFrame, different: int) -> DataFrame:
     return pairs.distinct().join(left, "a").join(right, "b").where(near("signature_a", "signature_b")).select("a", "b")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough.  Only texts in a pair are read again."""
+def _full_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """node and the shingles (binary, 64-bit hashes) of each of the distinct ``nodes``; only their texts are read again."""
 
     @F.pandas_udf("binary")
     def full_set(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: shingles(t, size).tobytes())
 
+    return docs.join(nodes, "node", "left_semi").select("node", full_set("text").alias("found"))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs whose full sets are similar enough."""
+
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
         def test(x: bytes, y: bytes) -> bool:
@@ -157,12 +167,50 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
 
         return pd.Series([test(x, y) for x, y in zip(a, b)], dtype=bool)
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = written(
-        docs.join(wanted, "node", "left_semi").select("node", full_set("text").alias("found")), "near-duplicate-sets"
-    )
     left, right = (sets.select(F.col("node").alias(c), F.col("found").alias(f"found_{c}")) for c in "ab")
-    return pairs.join(left, "a").join(right, "b").where(similar("found_a", "found_b")).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(similar("found_a", "found_b")).select("a", "b").distinct()
+
+
+def _central(members: DataFrame) -> DataFrame:
+    """key, node and ``busy``, the number of members of all the node's keys.
+
+    The copy that differs least from the others shares the most keys with them."""
+    sizes = members.groupBy("key").agg(F.count("*").alias("size"))
+    busy = members.join(sizes, "key").groupBy("node").agg(F.sum("size").alias("busy"))
+    return members.join(busy, "node").select("key", "node", "busy")
+
+
+def _still_open(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` with their component, of the keys that hold more than one component."""
+    found = components(links).withColumnRenamed("component", "known")
+    grouped = members.drop("component").join(found, "node", "left").withColumn("component", F.coalesce("known", "node")).drop("known")
+    several = grouped.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+    return written(grouped.join(several.select("key"), "key", "left_semi"), "near-duplicate-open")
+
+
+def _linkable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``members`` (of open keys) that may be similar enough to one of another component, with ``n`` and ``across``.
+
+    ``across`` counts a node's shingles that some other component has as well: no set of
+    another component has more in common with it."""
+
+    def exploded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for node, component, found in batch.itertuples(index=False):
+                yield pd.DataFrame({"shingle": np.frombuffer(found, "i8"), "node": node, "component": component})
+
+    nodes = members.select("node", "component").distinct()
+    rows = written(
+        nodes.join(sets, "node").select("node", "component", "found").mapInPandas(exploded, "shingle long, node long, component long"),
+        "near-duplicate-shingles",
+    )
+    common = rows.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+    across = rows.join(common.select("shingle"), "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("across"))
+    sized = members.join(across, "node").join(sets.groupBy("node").agg(F.min(F.octet_length("found") / 8).cast("long").alias("n")), "node")
+    least = sized.groupBy("key").agg(F.min("n").alias("least"))
+    # The other set is at least as large as the smallest of the key, and as what the two have in common.
+    union = F.col("n") + F.greatest("least", "across") - F.col("across")
+    return sized.join(least, "key").where(100 * F.col("across") >= percent * union).drop("least")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -209,16 +257,34 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
     keys = _keys(nodes, length)
     shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    members = written(keys.join(shared.select("key", "first"), "key").distinct(), "near-duplicate-keys")
-    star = _close(members.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")), nodes, different)
-    links = written(_confirmed(written(star, "near-duplicate-pairs"), texts, size, percent).distinct(), "near-duplicate-links")
-
-    grouped = members.join(components(links), "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    open_keys = grouped.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    rest = written(grouped.join(open_keys.select("key"), "key", "left_semi"), "near-duplicate-rest")
-    across = rest.alias("x").join(rest.alias("y"), "key").where("x.node < y.node AND x.component <> y.component")
-    more = written(_close(across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), nodes, different), "near-duplicate-pairs")
-    found = components(links.union(_confirmed(more, texts, size, percent)))
+    members = written(keys.join(shared.select("key"), "key", "left_semi").distinct(), "near-duplicate-keys")
+    members = written(_central(members), "near-duplicate-keys")
+    sets = written(_full_sets(texts, members.select("node").distinct(), size), "near-duplicate-sets")
+
+    def with_hubs(rows: DataFrame) -> DataFrame:
+        hubs = rows.groupBy("key").agg(F.max(F.struct("busy", F.col("node").alias("a"))).alias("hub"))
+        return rows.join(hubs, "key")
+
+    def tried(pairs: DataFrame) -> DataFrame:
+        return written(_close(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), nodes, different), "near-duplicate-pairs")
+
+    best = with_hubs(members).groupBy(F.col("node").alias("b")).agg(F.max("hub").alias("hub")).select("hub.a", "b").where("a <> b")
+    first_pairs = tried(best)
+    links = written(_confirmed(first_pairs, sets, percent), "near-duplicate-links")
+
+    members = _still_open(members, links)
+    apart = with_hubs(members).select(F.col("hub.a").alias("a"), F.col("node").alias("b"), "component")
+    of_hub = members.select(F.col("node").alias("a"), F.col("component").alias("hub_component")).distinct()
+    second_pairs = tried(apart.distinct().join(of_hub, "a").where("component <> hub_component")).join(first_pairs, ["a", "b"], "left_anti")
+    links = written(links.union(_confirmed(second_pairs, sets, percent)), "near-duplicate-links")
+
+    rest = written(_linkable(_still_open(members, links), sets, percent), "near-duplicate-rest")
+    x, y = rest.alias("x"), rest.alias("y")
+    most = F.least("x.across", "y.across")
+    may_link = 100 * most >= percent * (F.col("x.n") + F.col("y.n") - most)
+    across = x.join(y, (F.col("x.key") == F.col("y.key")) & F.expr("x.node < y.node AND x.component <> y.component") & may_link)
+    more = tried(across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
+    found = components(links.union(_confirmed(more, sets, percent)))
 
     by_set = nodes.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     wordless = F.col("n_shingles") == 0
