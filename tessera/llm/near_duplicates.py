@@ -7,10 +7,9 @@ The wanted similarity decides how long the chunks are and in how many values a p
 may differ before it is ruled out, so that pairs at just that similarity are missed
 less than once in ten thousand times.
 
-Documents with equal sets are one node.  Each node is first compared with the most
-central node among those it shares a key with, then the nodes of a key with the most
-central one there.  That joins nearly all of a large group at a cost in proportion to
-its size.  Where a key still holds several groups, a node can only be linked with
+Documents with equal sets are one node.  The nodes of a key are first compared with the
+most central one among them only.  That joins most of a large group at a cost in
+proportion to its size.  Where a key still holds several groups, a node can only be linked with
 another group by shingles that occur in other groups too; nodes with too few of them
 are done, and the pairs among the rest are compared.  Every link is confirmed on the
 full sets.
@@ -261,22 +260,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     members = written(_central(members), "near-duplicate-keys")
     sets = written(_full_sets(texts, members.select("node").distinct(), size), "near-duplicate-sets")
 
-    def with_hubs(rows: DataFrame) -> DataFrame:
-        hubs = rows.groupBy("key").agg(F.max(F.struct("busy", F.col("node").alias("a"))).alias("hub"))
-        return rows.join(hubs, "key")
-
     def tried(pairs: DataFrame) -> DataFrame:
         return written(_close(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), nodes, different), "near-duplicate-pairs")
 
-    best = with_hubs(members).groupBy(F.col("node").alias("b")).agg(F.max("hub").alias("hub")).select("hub.a", "b").where("a <> b")
-    first_pairs = tried(best)
-    links = written(_confirmed(first_pairs, sets, percent), "near-duplicate-links")
-
-    members = _still_open(members, links)
-    apart = with_hubs(members).select(F.col("hub.a").alias("a"), F.col("node").alias("b"), "component")
-    of_hub = members.select(F.col("node").alias("a"), F.col("component").alias("hub_component")).distinct()
-    second_pairs = tried(apart.distinct().join(of_hub, "a").where("component <> hub_component")).join(first_pairs, ["a", "b"], "left_anti")
-    links = written(links.union(_confirmed(second_pairs, sets, percent)), "near-duplicate-links")
+    hubs = members.groupBy("key").agg(F.max(F.struct("busy", "node")).alias("hub")).select("key", F.col("hub.node").alias("a"))
+    star = members.join(hubs, "key").select("a", F.col("node").alias("b")).where("a <> b")
+    links = written(_confirmed(tried(star), sets, percent), "near-duplicate-links")
 
     rest = written(_linkable(_still_open(members, links), sets, percent), "near-duplicate-rest")
     x, y = rest.alias("x"), rest.alias("y")
