@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.common import unused_name
+
 WORDS = 8
 UNITS = "mm|cm|m|km|g|kg|mg|t|ml|l|s|ms|min|h|hours|minutes|seconds|days|weeks|years|miles|feet|inches|pounds|dollars|euros|cents|percent|degrees"
 # The benchmark's windows are broadcast up to this many; more are joined by a shuffle.
@@ -117,5 +119,6 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = 0.5)
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> DataFrame:
     """``docs``, all columns, without the texts that hold a benchmark question."""
-    found = benchmark_matches(docs, benchmark, share).select(F.col("text_hash").alias("_text_hash")).distinct()
-    return docs.join(found, F.xxhash64(docs["text"]) == F.col("_text_hash"), "left_anti")
+    text_hash = unused_name(docs, "text_hash")
+    found = benchmark_matches(docs, benchmark, share).select(F.col("text_hash").alias(text_hash)).distinct()
+    return docs.join(found, F.xxhash64("text") == F.col(text_hash), "left_anti")

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import bounded_batches, written
+from tessera.llm.common import bounded_batches, unused_name, written
 
 MULTIPLIERS = np.array([[0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], [0xD6E8FEB86659FD93, 0xA0761D6478BD642F]], "u8")
 
@@ -103,11 +103,12 @@ def drop_repeated_runs(docs: DataFrame, min_words: int = 50, keep_emptied: bool
         "line-runs",
     )
     place = F.struct("doc", "digest", "start")
+    doc, digest, spans = (unused_name(docs, name) for name in ("doc", "digest", "spans"))
     copied = found.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
     later = (
         found.join(copied.select("a", "b", "first"), ["a", "b"]).where(place > F.col("first"))
         .groupBy("doc", "digest").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-        .select(F.col("doc").alias("_doc"), F.col("digest").alias("_digest"), F.to_json("spans").alias("_spans"))
+        .select(F.col("doc").alias(doc), F.col("digest").alias(digest), F.to_json("spans").alias(spans))
     )
 
     @F.pandas_udf("string")
@@ -119,8 +120,8 @@ def drop_repeated_runs(docs: DataFrame, min_words: int = 50, keep_emptied: bool
 
         return pd.Series([one(t, s) for t, s in zip(texts, spans)], dtype=object)
 
-    joined = docs.join(later, (order == F.col("_doc")) & (F.xxhash64("text") == F.col("_digest")), "left")
-    kept = joined.select(*[(cut("text", "_spans") if c == "text" else F.col(f"`{c}`")).alias(c) for c in docs.columns], "_spans")
+    joined = docs.join(later, (order == F.col(doc)) & (F.xxhash64("text") == F.col(digest)), "left")
+    kept = joined.select(*[(cut("text", spans) if c == "text" else F.col(f"`{c}`")).alias(c) for c in docs.columns], spans)
     if not keep_emptied:
-        kept = kept.where(F.col("_spans").isNull() | F.col("text").rlike(r"\S"))
-    return kept.drop("_spans")
+        kept = kept.where(F.col(spans).isNull() | F.col("text").rlike(r"\S"))
+    return kept.drop(spans)

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import bounded_batches, written
+from tessera.llm.common import bounded_batches, unused_name, written
 
 VALUES = 66
 CHUNK_LENGTHS = (6, 3, 2, 1)
@@ -289,7 +289,8 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
 
     Of repeated rows with the same doc_id and text one stays.  Rows with a NULL doc_id
     have no group and all stay."""
-    kept = near_duplicates(docs, size, percent).where("kept AND doc_id IS NOT NULL").select(F.col("doc_id").alias("_kept_id")).distinct()
-    known = docs.join(kept, F.col("doc_id").cast("long") == F.col("_kept_id"), "left_semi")
-    single = known.withColumn("_text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
+    kept_id, text_hash = unused_name(docs, "kept_id"), unused_name(docs, "text_hash")
+    kept = near_duplicates(docs, size, percent).where("kept AND doc_id IS NOT NULL").select(F.col("doc_id").alias(kept_id)).distinct()
+    known = docs.join(kept, F.col("doc_id").cast("long") == F.col(kept_id), "left_semi")
+    single = known.withColumn(text_hash, F.xxhash64("text")).dropDuplicates(["doc_id", text_hash]).drop(text_hash)
     return single.unionByName(docs.where("doc_id IS NULL"))

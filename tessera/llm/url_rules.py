@@ -1,8 +1,8 @@
 """URL allow and block rules in a memory-mapped, sorted array of 64-bit digests.
 
 A rule is a host, a path prefix and a verdict.  It fits the host and all its
-subdomains when the URL's path starts with the rule's path; the longest host
-wins, then the longest path.  The rules' strings are kept beside their digests,
+subdomains when the URL's path starts with the rule's path; the longest rule, host
+and path together, wins, and of equally long ones the one with the longer host.  The rules' strings are kept beside their digests,
 so two strings with the same digest are never mistaken for each other.
 """
 
@@ -83,12 +83,10 @@ class RuleIndex:
         probes, owner = [], []
         for i, (host, path) in enumerate(parts):
             labels = host.split(".")
-            for k in range(len(labels)):
-                suffix = ".".join(labels[k:])
-                for n in self.lengths:
-                    if n <= len(path):
-                        probes.append((suffix + path[:n]).encode("utf-8", "surrogatepass"))
-                        owner.append(i)
+            hosts = [".".join(labels[k:]) for k in range(len(labels))]
+            fitting = sorted((h + path[:n] for h in hosts for n in self.lengths if n <= len(path)), key=len, reverse=True)
+            probes += [rule.encode("utf-8", "surrogatepass") for rule in fitting]
+            owner += [i] * len(fitting)
         found: list[tuple[str, str] | None] = [None] * len(parts)
         if not probes or not len(self.digests):
             return found

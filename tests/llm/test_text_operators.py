@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.llm import context_trees, decontamination, line_runs, near_duplicates, repeated_bytes, top_products, toxicity
 
@@ -193,6 +194,19 @@ def test_contexts_keep_their_own_counts(spark):
     assert {r.doc_id: r.score for r in found} == pytest.approx({i: plain_context_score(training, t) for i, t in enumerate(texts)}, rel=1e-8)
 
 
+def test_columns_with_names_used_inside_do_no_harm(spark):
+    names = ["doc", "_doc", "digest", "spans", "_spans", "kept_id", "_kept_id", "text_hash", "_text_hash", "KEPT", "n", "at"]
+    run = "\n".join(prose(i, 20) for i in range(3))
+    benchmark = spark.createDataFrame([(1, prose(50, 20))], "item_id long, text string")
+    rows = [(10, f"start\n{run}\nend"), (11, f"other\n{run}"), (12, prose(1, 200)), (13, prose(1, 200)), (14, prose(50, 20)), *ODD]
+    plain = frame(spark, rows)
+    docs = plain.select("*", *(F.lit(name).alias(name) for name in names))
+    for operator in (line_runs.drop_repeated_runs, near_duplicates.drop_near_duplicates, lambda d: decontamination.drop_contaminated(d, benchmark)):
+        found = operator(docs)
+        assert found.columns == docs.columns
+        assert Counter(map(tuple, found.collect())) == Counter((*r, *names) for r in operator(plain).collect())
+
+
 @pytest.mark.parametrize("operator", [
     near_duplicates.near_duplicates, near_duplicates.drop_near_duplicates, line_runs.drop_repeated_runs, repeated_bytes.remove_repeated_bytes,
 ])
