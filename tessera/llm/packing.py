@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from tessera.llm.common import bounded_batches, written
 
-# Words whose ids a worker remembers; beyond that it keeps those of the current batch.
-CACHED_WORDS = 500_000
+# Words whose ids a worker remembers, besides those of the current batch.
+CACHED_WORDS = 1_000_000
 WORDS_PER_TEXT = 1000
 MARK = "|"
 
@@ -34,7 +34,8 @@ class WordIds:
     """Token ids of texts as little-endian 32-bit bytes.
 
     The tokenizer never joins characters across ASCII white space, so the ids of a
-    text are those of its words in turn, and a word is encoded once."""
+    text are those of its words in turn.  Words are remembered in two halves; when the
+    newer one is full it replaces the older one, so words in use are never forgotten."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -42,19 +43,25 @@ class WordIds:
         self.tokenizer = Tokenizer.from_file(path)
         (self.mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [text.encode().split() for text in texts]
-        new = list({w for ws in words for w in ws if w not in self.known})
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {w: self.known[w] for ws in words for w in ws if w in self.known}
+        missing = set().union(*words).difference(self.known)
+        if len(self.known) + len(missing) > CACHED_WORDS // 2:
+            self.older, self.known = self.known, {}
+            missing = set().union(*words)
+        again = missing & self.older.keys()
+        self.known.update((w, self.older[w]) for w in again)
+        new = list(missing - again)
         # Many words are encoded as one text, with a mark between them that none of them holds.
         mark = MARK.encode()
         texts = [[w] for w in new if mark in w]
         plain = [w for w in new if mark not in w]
         texts += [plain[i : i + WORDS_PER_TEXT] for i in range(0, len(plain), WORDS_PER_TEXT)]
         for some in texts:
-            ids = np.array(self.tokenizer.encode(f" {MARK} ".join([w.decode() for w in some]), add_special_tokens=False).ids, "<u4")
+            (encoded,) = self.tokenizer.encode_batch_fast([f" {MARK} ".join([w.decode() for w in some])], add_special_tokens=False)
+            ids = np.array(encoded.ids, "<u4")
             data = ids.tobytes()
             ends = np.flatnonzero(ids == self.mark).tolist() if len(some) > 1 else []
             for word, start, end in zip(some, [0, *[e + 1 for e in ends]], [*ends, len(ids)], strict=True):
