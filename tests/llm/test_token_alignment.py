@@ -90,3 +90,11 @@ def test_repeated_missing_and_no_ids(spark):
     found = token_alignment.alignment_statistics(docs, *FILES).collect()
     assert Counter(r.doc_id for r in found) == {None: 1, 1: 2} and {r.count_sum for r in found} == {6}
     assert token_alignment.alignment_statistics(docs.limit(0), *FILES).count() == 0
+
+
+def test_blocks_of_repetitive_texts_stay_small(spark):
+    docs = spark.range(3000).coalesce(1).selectExpr("id AS doc_id", "repeat('some word ', 500) AS text")
+    sizes = [r.n for r in token_alignment._blocks(docs, *FILES).selectExpr("octet_length(words) / 4 AS n").collect()]
+    assert sum(sizes) >= 3_000_000 and max(sizes) <= 1_100_000
+    found = token_alignment.alignment_statistics(docs, *FILES).drop("doc_id").distinct().collect()
+    assert len(found) == 1 and found[0].count_sum >= 3000 * found[0].n_best > 0
