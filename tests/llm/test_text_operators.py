@@ -218,6 +218,15 @@ def test_contexts_keep_their_own_counts(spark):
     assert {r.doc_id: r.score for r in found} == pytest.approx({i: plain_context_score(training, t) for i, t in enumerate(texts)}, rel=1e-8)
 
 
+def test_scoring_writes_less_than_four_times_the_texts(spark):
+    texts = [prose(i, 4000) for i in range(40)]
+    files = lambda: {f: f.stat().st_size for f in Path(work_dir(spark).removeprefix("file:")).rglob("*.parquet")}
+    before = files()
+    docs = frame(spark, list(enumerate(texts)))
+    assert context_trees.score_texts(docs, docs).count() == len(texts)
+    assert sum(size for f, size in files().items() if f not in before) < 4 * sum(map(len, texts))
+
+
 def test_columns_with_names_used_inside_do_no_harm(spark):
     names = ["doc", "_doc", "digest", "spans", "_spans", "kept_id", "_kept_id", "text_hash", "_text_hash", "KEPT", "n", "at"]
     run = "\n".join(prose(i, 20) for i in range(3))
