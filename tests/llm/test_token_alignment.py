@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tessera.llm import token_alignment
@@ -98,3 +99,12 @@ def test_blocks_of_repetitive_texts_stay_small(spark):
     assert sum(sizes) >= 3_000_000 and max(sizes) <= 1_100_000
     found = token_alignment.alignment_statistics(docs, *FILES).drop("doc_id").distinct().collect()
     assert len(found) == 1 and found[0].count_sum >= 3000 * found[0].n_best > 0
+
+
+def test_blocks_take_few_bytes_a_word_once_compressed(spark):
+    rng = random.Random(5)
+    vocabulary = ["".join(rng.choices("aeiounrst", k=rng.randint(2, 8))) for _ in range(2000)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(vocabulary, k=4000))) for i in range(50)], "doc_id long, text string").coalesce(1)
+    blocks = token_alignment._blocks(docs, *FILES).collect()
+    numbers = [bytes(value) for block in blocks for value in block if isinstance(value, (bytes, bytearray))]
+    assert sum(len(pa.compress(x, "snappy", asbytes=True)) for x in numbers) < 2.4 * 50 * 4000
