@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tessera.llm import context_trees, decontamination, line_runs, near_duplicates, repeated_bytes, top_products, toxicity
@@ -218,6 +219,14 @@ def test_contexts_keep_their_own_counts(spark):
     assert {r.doc_id: r.score for r in found} == pytest.approx({i: plain_context_score(training, t) for i, t in enumerate(texts)}, rel=1e-8)
 
 
+def test_hashed_words_are_those_of_plain_splitting():
+    texts = ["", "one", "", "one two one", "ünï 🙂 \u00a0", prose(5, 500), ""]
+    hashes, sizes = context_trees._words([t.encode() + context_trees.END for t in texts])
+    plain = [[*t.encode().split(), b""] for t in texts]
+    assert sizes.tolist() == [len(ws) for ws in plain]
+    assert hashes.tolist() == [xxhash.xxh64_intdigest(w) for ws in plain for w in ws]
+
+
 def test_scoring_writes_less_than_four_times_the_texts(spark):
     texts = [prose(i, 4000) for i in range(40)]
     files = lambda: {f: f.stat().st_size for f in Path(work_dir(spark).removeprefix("file:")).rglob("*.parquet")}
