@@ -2,6 +2,7 @@
 
 import os
 import random
+import weakref
 import zlib
 from collections import Counter, defaultdict
 
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tessera.llm import packing
+from tessera.llm import packing, toxicity
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 SCHEMA = "doc_id long, text string, length long, part int, offset string"
@@ -30,6 +31,13 @@ def test_word_ids_equal_whole_texts(monkeypatch):
         assert [np.frombuffer(x, "<u4").tolist() for x in ids.encode(some)] == expected
 
 
+def test_words_of_packing_are_forgotten_when_other_work_begins():
+    ids = weakref.ref(packing.word_ids(PATH))
+    assert packing.word_ids(PATH) is ids()
+    toxicity.terms("other work")
+    assert ids() is None
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, ""), (1, ""), (None, "x"), (2, "word " * 9000), *enumerate(made_up(200), 10)]])
 def test_every_token_has_one_place(spark, rows):
     docs = spark.createDataFrame([(i, t, 1, 2, "x") for i, t in rows], SCHEMA)
